@@ -258,3 +258,46 @@ def duplicate_landed_transactions(spark: SparkSession, tables_dir: str) -> DataF
     per_txn = versions.groupBy("utrnno").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_txn.where(F.col("copies") > 1).select(
         "utrnno", F.col("copies").cast("long"), (F.col("versions") == 1).alias("identical"))
+
+
+XML_FIELDS = ["TRANS_TYPE", "HPAN", "UTRNNO", "UDATE", "TIME", "RESP", "RESPCODE", "REQAMT", "CURRENCY",
+              "MERCHANT", "ADDRESS_NAME", "ADDRESS_CITY", "CARDHOLDER_NAME"]
+
+
+def xml_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "xml_messages"))
+
+
+def xml_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each inbound XML card message reshaped into one flat JSON object."""
+    from quayside.operators.xml_messages import xml_to_json as convert
+
+    return convert(xml_messages(spark, tables_dir))
+
+
+def repair_mislabelled_charset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """XML bodies decoded with their charset, ISO-8859-1 labels on UTF-8 bytes repaired."""
+    from quayside.operators.xml_messages import repair_charsets
+
+    return repair_charsets(xml_messages(spark, tables_dir))
+
+
+def import_xml_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import XML card messages into Parquet under the wide layout; invalid bodies are quarantined."""
+    from quayside.operators.xml_messages import classify_xml
+
+    layout = layout_of(spark, tables_dir, CARD_LAYOUT)
+    target = I.ImportTarget(work_dir(spark, "import_xml_messages"), run_id=1)
+    I.land(classify_xml(xml_messages(spark, tables_dir), layout, KEY_FIELD), layout, target,
+           extra_columns=[F.col("msg_offset")])
+    rows = spark.read.option("basePath", target.rows_path).parquet(target.rows_path)
+    return rows.select("msg_offset", *[F.col(n).cast(layout.field(n).spark_type).alias(n) for n in XML_FIELDS])
+
+
+def validate_launch_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per launch: the job its parameters select and whether every check for it passes."""
+    from quayside.plans.launches import validate_launches
+
+    launches = spark.read.parquet(table_path(tables_dir, "job_launches"))
+    registry = spark.read.parquet(table_path(tables_dir, "schema_fields"))
+    return validate_launches(launches, registry).select("run_id", "job", "valid")
