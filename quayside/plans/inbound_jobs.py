@@ -301,3 +301,43 @@ def validate_launch_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     launches = spark.read.parquet(table_path(tables_dir, "job_launches"))
     registry = spark.read.parquet(table_path(tables_dir, "schema_fields"))
     return validate_launches(launches, registry).select("run_id", "job", "valid")
+
+
+# Reference SQL (DuckDB, over the lake tables registered as views by name)
+# stating the results of the fully determined jobs above; tests compare.
+REDELIVERY_REPORT_SQL = """
+SELECT queue_name,
+       sum(n)::BIGINT AS deliveries,
+       count(*)::BIGINT AS messages,
+       coalesce(sum(flag), 0)::BIGINT AS flagged,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_ids,
+       max(n)::BIGINT AS max_deliveries
+FROM (
+  SELECT queue_name, message_id, count(*) AS n, sum(CASE WHEN redelivered THEN 1 ELSE 0 END) AS flag
+  FROM queue_messages GROUP BY queue_name, message_id
+)
+GROUP BY queue_name
+"""
+
+LATE_MESSAGE_REPORT_SQL = """
+SELECT queue_name,
+       count(*)::BIGINT AS timed,
+       count(*) FILTER (WHERE sent_at < prev_max)::BIGINT AS late,
+       coalesce(max(CASE WHEN sent_at < prev_max THEN epoch_us(prev_max) - epoch_us(sent_at) END) / 1e6, 0.0)::DOUBLE
+         AS max_late_seconds
+FROM (
+  SELECT queue_name, sent_at,
+         max(sent_at) OVER (PARTITION BY queue_name ORDER BY msg_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM queue_messages WHERE sent_at IS NOT NULL
+)
+GROUP BY queue_name
+"""
+
+DUPLICATE_LANDED_SQL = """
+SELECT utrnno, count(*)::BIGINT AS copies, count(DISTINCT t) = 1 AS identical
+FROM card_transactions t
+WHERE utrnno IS NOT NULL
+GROUP BY utrnno
+HAVING count(*) > 1
+"""

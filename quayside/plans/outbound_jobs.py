@@ -156,3 +156,48 @@ def export_avro_dataset(spark: SparkSession, path_glob: str, layout: Layout) ->
     messages = E.export_messages(fail_on_missing_required(records, layout), SCORE_EXPORT)
     sent = _send_and_read_back(spark, messages, "export_from_avro")
     return sent.select("shard", "batch", F.col("n_records").cast("int").alias("n_records"), "payload")
+
+
+# Reference SQL (DuckDB, over the lake tables registered as views by name)
+# stating the results of the fully determined jobs above; tests compare.
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def xml_escape_sql(expr: str) -> str:
+    """The XML text escaping rule as nested DuckDB ``replace`` calls ('&' first)."""
+    out = expr
+    for ch, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
+        out = f"replace({out}, {_sql_str(ch)}, {_sql_str(ent)})"
+    for code in range(0x20):
+        out = f"replace({out}, chr({code}), '&#x{code:x};')"
+    return out
+
+
+def _fragment_sql(value: str, tag: str) -> str:
+    return (f"CASE WHEN {value} IS NULL THEN '<{tag}>null</{tag}>' WHEN {value} = '' THEN '<{tag}/>' "
+            f"ELSE '<{tag}>' || {xml_escape_sql(value)} || '</{tag}>' END")
+
+
+def _wire_sql(expr: str) -> str:
+    return f"replace(replace(replace({expr}, ',', ';'), '<bytes>', ''), '</bytes>', '')"
+
+
+RECORDS_COUNT_SQL = """
+SELECT count(*)::BIGINT AS n_records,
+       '<records_count>' || count(*)::VARCHAR || '</records_count>' AS payload
+FROM score_summaries
+"""
+
+FINAL_MARKER_SQL = "SELECT '<final/>' AS payload"
+
+WIRE_AUDIT_SQL = f"""
+SELECT transaction_scores, fragment, sent, sent <> fragment AS lossy,
+       coalesce(regexp_matches(transaction_scores, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]'), false) AS illegal_xml
+FROM (
+  SELECT transaction_scores, fragment, {_wire_sql('fragment')} AS sent
+  FROM (SELECT transaction_scores, {_fragment_sql('transaction_scores', 'score')} AS fragment FROM score_summaries)
+)
+"""
