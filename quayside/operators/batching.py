@@ -167,7 +167,7 @@ def batch_fragments(
     remainders = placed.where(F.col("end") > F.col("full_len")).select(
         "shard", "sub", "value", "chunk", (F.col("end") - rem_start).alias("rk"),
     )
-    in_shard = Window.partitionBy("shard").orderBy("sub", "value", "chunk")
+    in_shard = Window.partitionBy("shard").orderBy("value", "chunk", "sub")
     rem_placed = remainders.select(
         "shard", "value", "chunk", "rk",
         F.sum("rk").over(in_shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("rend"),
