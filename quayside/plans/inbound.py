@@ -59,6 +59,10 @@ class ImportTarget:
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine"
 
+    @property
+    def summary_path(self) -> str:
+        return f"{self.out_dir}/summary"
+
     def __post_init__(self):
         check_format(self.fmt)
         if self.on_error not in ("quarantine", "fail"):
@@ -93,9 +97,12 @@ def _writer(df: DataFrame, target: ImportTarget, partition_cols: list[str]):
 def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_columns: list[Column] | None = None) -> ImportCounts:
     """Write ``ok`` rows and quarantine invalid ones; return counts observed during the write.
 
-    The classified deliveries are persisted for the two writes (the
-    established pattern for one input feeding two sinks), so every payload is
-    decoded once; the counts come from the import itself, not a second read.
+    The classified deliveries are persisted for the writes (the established
+    pattern for one input feeding several sinks), so every payload is decoded
+    once; the counts come from the import itself, not a second read. With
+    ``partition_by``, rows landed per partition value are also written to a
+    small summary table (``summary_path``), so reports need not list every
+    landed directory.
     """
     obs = Observation("import")
     watched = classified.observe(
@@ -116,6 +123,10 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
         if target.one_file_per_partition and target.partition_by:
             rows = rows.repartition(*target.partition_by)
         _writer(rows, target, ["run_id", *target.partition_by]).save(target.rows_path)
+        if target.partition_by:
+            summary = rows.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
+            (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(target.summary_path))
         if target.on_error == "quarantine":
             bad = cached.where(F.col("status").isin(*INVALID_REASONS)).select(
                 *[F.col(c) if c in cached.columns else F.lit(None).alias(c) for c in QUARANTINE_COLUMNS[:-1]],

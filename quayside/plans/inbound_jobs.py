@@ -10,7 +10,7 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import CARD_LAYOUT, CARD_REQUIRED_LAYOUT, SCORE_LAYOUT, Layout
@@ -50,6 +50,12 @@ def import_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.read_rows(spark, target, layout).drop("run_id")
 
 
+def import_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the card queue into run-stamped Avro files under the wide layout; returns the landed rows."""
+    target, layout, _ = _import(spark, tables_dir, "import_avro", fmt="avro")
+    return I.read_rows(spark, target, layout).drop("run_id")
+
+
 def import_run_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one uncapped card import, observed while it wrote."""
     _, _, c = _import(spark, tables_dir, "import_run_count")
@@ -136,22 +142,38 @@ def import_windowed_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     cl = I.require_time(classify(msgs, layout, KEY_FIELD))
     I.land(cl, layout, target, extra_columns=[
         F.date_format(I.window_start("sent_at", "15 minutes"), "yyyyMMdd'T'HHmmss").alias("window_start")])
-    rows = spark.read.option("basePath", target.rows_path).parquet(target.rows_path)
+    return _window_summary(spark, target, "15 MINUTES")
+
+
+def _window_summary(spark: SparkSession, target: I.ImportTarget, length: str) -> DataFrame:
+    """Rows landed per window, from the import's summary table."""
+    summary = spark.read.parquet(target.summary_path)
     start = F.to_timestamp(F.col("window_start").cast("string"), "yyyyMMdd'T'HHmmss")
-    return rows.groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("rows")).select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end"), "rows"
+    return summary.groupBy(start.alias("window_start")).agg(F.sum("rows").cast("long").alias("rows")).select(
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_end"), "rows"
     )
 
 
+def import_avro_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card import into Avro files grouped by 30-second send-time windows, one directory and file per window."""
+    msgs, layout = card_deliveries(spark, tables_dir)
+    target = I.ImportTarget(work_dir(spark, "import_avro_windowed"), run_id=1, fmt="avro",
+                            partition_by=["window_start"], one_file_per_partition=True)
+    cl = I.require_time(classify(msgs, layout, KEY_FIELD))
+    I.land(cl, layout, target, extra_columns=[
+        F.date_format(I.window_start("sent_at", "30 seconds"), "yyyyMMdd'T'HHmmss").alias("window_start")])
+    return _window_summary(spark, target, "30 SECONDS")
+
+
 def import_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card import routed to one directory per switch date (NULL dates share their own)."""
     msgs, layout = card_deliveries(spark, tables_dir)
     target = I.ImportTarget(work_dir(spark, "import_by_destination"), run_id=1, partition_by=["destination"])
     I.land(classify(msgs, layout, KEY_FIELD), layout, target,
            extra_columns=[F.col("SWITCH_DATE").alias("destination")])
-    rows = spark.read.option("basePath", target.rows_path).parquet(target.rows_path)
-    return rows.groupBy(F.col("destination").cast("int").alias("switch_date")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    summary = spark.read.parquet(target.summary_path)
+    return summary.groupBy(F.col("destination").cast("int").alias("switch_date")).agg(
+        F.sum("rows").cast("long").alias("rows"))
 
 
 def import_raw_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
