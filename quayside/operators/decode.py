@@ -113,6 +113,21 @@ def status_column(payload: Column, layout: Layout, key_field: str | None) -> Col
     return statuses(payload)
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding every core when the input arrives in fewer partitions.
+
+    A large input already has many splits and is left alone (no shuffle); a
+    small one read as a single split (one Parquet row group) would otherwise
+    be decoded by one task.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def classify(
     messages: DataFrame,
     layout: Layout,
@@ -126,6 +141,7 @@ def classify(
     """
     if key_field and not layout.has_field(key_field):
         raise ValueError(f"key field {key_field!r} is not a field of layout {layout.name!r}")
+    messages = spread_for_decoding(messages)
     keep = [c for c in messages.columns if c not in layout.names]
     payload = F.col(payload_col)
     record = F.from_json(payload, layout.struct_type(), {"mode": "PERMISSIVE"})

@@ -38,6 +38,7 @@ from pyspark.sql.functions import pandas_udf
 
 from quayside.functions.charset import charset_label, decode_strict, repaired_charset
 from quayside.layouts import Layout
+from quayside.operators.decode import spread_for_decoding
 
 # The UDFs below must run on executors where this package may not be
 # installed, so these modules travel with the functions.
@@ -123,7 +124,8 @@ def parse_column(body: Column, charset: Column, layout: Layout | None = None, ke
 
 def xml_to_json(messages: DataFrame) -> DataFrame:
     """``msg_offset, valid, json``: each XML body as one flat JSON object (NULL when invalid)."""
-    parsed = messages.select("msg_offset", parse_column(F.col("body"), F.col("charset")).alias("p"))
+    parsed = spread_for_decoding(messages).select(
+        "msg_offset", parse_column(F.col("body"), F.col("charset")).alias("p"))
     return parsed.select(
         "msg_offset", (F.col("p.status") == "ok").alias("valid"), F.col("p.json").alias("json")
     )
@@ -132,7 +134,8 @@ def xml_to_json(messages: DataFrame) -> DataFrame:
 def classify_xml(messages: DataFrame, layout: Layout, key_field: str | None = "HPAN") -> DataFrame:
     """Add ``status`` and the layout's typed fields to each XML message."""
     keep = [c for c in messages.columns if c not in layout.names]
-    parsed = messages.select(*keep, parse_column(F.col("body"), F.col("charset"), layout, key_field).alias("p"))
+    parsed = spread_for_decoding(messages).select(
+        *keep, parse_column(F.col("body"), F.col("charset"), layout, key_field).alias("p"))
     rec = F.from_json(F.col("p.typed"), layout.struct_type())
     typed = parsed.select(*keep, F.col("p.status").alias("status"), rec.alias("__rec"))
     return typed.select(*keep, "status", *[F.col("__rec")[f.name].alias(f.name) for f in layout.fields])
