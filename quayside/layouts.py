@@ -80,7 +80,7 @@ class Layout:
         """Spark schema of the layout.
 
         Parquet readers ignore NOT NULL, so required fields are checked by
-        :func:`quayside.operators.conform.require_fields`, not by the schema.
+        :mod:`quayside.operators.conform`, not by the schema.
         """
         return T.StructType(
             [
@@ -98,9 +98,19 @@ class Layout:
         return Layout(name, tuple(LayoutField(n, t, nl) for n, t, nl in spec))
 
 
-def read_layouts(spark: SparkSession, registry_path: str) -> dict[str, Layout]:
-    """Load every layout of a registry table (Parquet) keyed by layout name."""
-    return layouts_from_frame(spark.read.parquet(registry_path))
+_registry_cache: dict[tuple[str, str], dict[str, Layout]] = {}
+
+
+def read_layouts(spark: SparkSession, registry_path: str, *, refresh: bool = False) -> dict[str, Layout]:
+    """Load every layout of a registry table (Parquet) keyed by layout name.
+
+    Layouts are fixed for the life of an application, so each registry is
+    read once per application; ``refresh=True`` reads it again.
+    """
+    key = (spark.sparkContext.applicationId, registry_path)
+    if refresh or key not in _registry_cache:
+        _registry_cache[key] = layouts_from_frame(spark.read.parquet(registry_path))
+    return _registry_cache[key]
 
 
 def layouts_from_frame(registry: DataFrame) -> dict[str, Layout]:

@@ -62,7 +62,7 @@ class ExportOptions:
 
 
 def read_export_source(spark: SparkSession, path: str, fmt: str, layout: Layout) -> DataFrame:
-    """Read the dataset to export under its layout (reader schema), failing on NULL required fields."""
+    """Read the dataset to export with its layout as the reader schema (nothing is inferred)."""
     check_format(fmt)
     return read_dataset(spark, path, fmt, layout)
 

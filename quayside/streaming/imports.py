@@ -18,8 +18,9 @@ ended and never lands a row twice.
   same queue, with zero allowed lateness, carrying the queue's greatest send
   time in checkpointed state.
 * :func:`window_counts` and :func:`distinct_cards_per_hour` are streaming
-  aggregations over send-time windows; late rows still count, so they run
-  without a watermark and the sink receives the complete result.
+  aggregations over send-time windows (the latter keeps a HyperLogLog sketch
+  per window); late rows still count, so they run without a watermark and the
+  sink receives the complete result.
 """
 
 from __future__ import annotations
@@ -204,13 +205,22 @@ def window_counts(classified: DataFrame, duration: str = "30 seconds") -> DataFr
     )
 
 
-def distinct_cards_per_hour(classified: DataFrame, key_field: str = "HPAN", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards (HyperLogLog++, relative error ``rsd``) per hour of send time."""
+def distinct_cards_per_hour(classified: DataFrame, key_field: str = "HPAN", lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct cards per hour of send time, with the exact number of counted deliveries.
+
+    Uses a mergeable HyperLogLog sketch (Apache DataSketches) of 2^``lg_config_k``
+    buckets: small sets are kept as near-exact hash lists, large ones have a
+    relative standard error of about 1.04 / sqrt(2^lg_config_k) (0.8% at 14),
+    and the state per window is a few kilobytes however many cards it sees.
+    """
     counted = classified.where((F.col("status") == "ok") & F.col("sent_at").isNotNull())
-    return counted.groupBy(F.window("sent_at", "1 hour").start.alias("window_start")).agg(
-        F.approx_count_distinct(key_field, rsd).cast("double").alias("cards"),
+    sketched = counted.groupBy(F.window("sent_at", "1 hour").start.alias("window_start")).agg(
+        F.hll_sketch_agg(key_field, lg_config_k).alias("sketch"),
         F.count(F.lit(1)).alias("deliveries"),
     )
+    return sketched.select(
+        "window_start", F.hll_sketch_estimate("sketch").cast("double").alias("cards"), "deliveries"
+    )
 
 
 def run_to_table(result: DataFrame, out_path: str, checkpoint: str, mode: str = "complete") -> None:

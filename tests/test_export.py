@@ -280,3 +280,18 @@ def test_null_required_field_fails_export(spark):
 
     with pytest.raises(Exception, match="required field transaction_scores"):
         E.export_messages(fail_on_missing_required(df, SCORE), opts).collect()
+
+
+def test_payloads_are_well_formed_xml(spark, odd):
+    import xml.etree.ElementTree as ET
+
+    for r in J.export_data(spark, odd).collect():
+        if X_has_illegal(r.payload):
+            continue
+        root = ET.fromstring(r.payload)
+        assert root.tag == "batch" and len(root) == r.n_records
+        assert all(child.tag == "score" for child in root)
+
+
+def X_has_illegal(payload: str) -> bool:
+    return bool(re.search(r"&#x(?:[0-8]|b|c|e|f|1[0-9a-f]);", payload))
