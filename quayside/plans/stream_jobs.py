@@ -74,6 +74,8 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
         runs.append((run, len(new), sum(p["messages_read"] for p in new), sum(p["rows_written"] for p in new)))
         if drained:
             break
+        if not new:
+            seconds *= 2  # a run too short to commit one pane would never make progress
     return spark.createDataFrame(runs, "run_seq int, panes bigint, messages_read bigint, rows_written bigint")
 
 
