@@ -332,3 +332,17 @@ def test_conform_fail_mode(spark):
     rows, _ = conform(df, strict, on_error="fail")
     with pytest.raises(Exception, match="required field A"):
         rows.collect()
+
+
+def test_resend_after_failure_part_way_leaves_one_row_per_message(spark, sf001):
+    from quayside.sinks.outbound import read_message_table, send_to_table
+
+    msgs = J.export_data(spark, sf001)
+    table = work_dir(spark, "resend-test")
+    send_to_table(msgs.where("shard < 4"), table, run_id=1)  # an earlier attempt got part of the way
+    broken = msgs.where(F.when(F.col("shard") == 6, F.raise_error(F.lit("broker down"))).otherwise(F.lit(True)))
+    with pytest.raises(Exception):
+        send_to_table(broken, table, run_id=1)
+    send_to_table(msgs, table, run_id=1)
+    back = read_message_table(spark, table).collect()
+    assert sorted((r.shard, r.batch, r.payload) for r in back) == sorted((r.shard, r.batch, r.payload) for r in msgs.collect())
