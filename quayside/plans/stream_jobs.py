@@ -80,14 +80,23 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
 
 
 def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed card import that drops deliveries sent before an earlier arrival (zero lateness)."""
+    """Streamed card import that drops deliveries sent before an earlier arrival (zero lateness).
+
+    Each micro-batch is judged with the distributed arrival-order operator
+    (:func:`quayside.operators.ordered.previous_max`), so a hot queue is
+    spread over all tasks; the queue's greatest send time before the batch
+    comes from the small per-batch state table written with the previous
+    batch's output. A replayed batch reads the same state and overwrites its
+    own outputs.
+    """
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     out = work_dir(spark, "drop_late_messages")
     stream = table_stream(spark, tables_dir, "queue_messages").where(F.col("queue_name") == CARD_QUEUE)
-    marked = S.late_marks(stream)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        cl = classify(batch, layout, KEY_FIELD).withColumn(
+        carried = S.carried_max(spark, f"{out}/_lateness_state", batch_id)
+        marked = S.mark_late_in_batch(batch, carried)
+        cl = classify(marked, layout, KEY_FIELD).withColumn(
             "status",
             F.when(F.col("status").isin("ok", "empty_key") & F.col("sent_at").isNull(), F.lit("null_time"))
             .when((F.col("status") == "ok") & F.col("late"), F.lit("late"))
@@ -106,10 +115,11 @@ def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
             dropped = cl.agg(F.sum(F.when(F.col("status") == "late", 1).otherwise(0)).cast("long").alias("late_dropped"))
             (dropped.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/late_counts"))
+            S.write_carried_max(marked, carried, f"{out}/_lateness_state", batch_id)
         finally:
             cl.unpersist()
 
-    (marked.writeStream.outputMode("append").foreachBatch(land).option("checkpointLocation", f"{out}/_checkpoint")
+    (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{out}/_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(f"{out}/rows").select("msg_offset", "sent_at")
 

@@ -14,9 +14,11 @@ ended and never lands a row twice.
   for finite runs, or a wall-clock-limited run (:meth:`StreamImport.run_for`).
 * :func:`first_deliveries` keeps the first delivery of each broker message
   id in checkpointed state.
-* :func:`late_marks` flags deliveries sent before an earlier arrival of the
-  same queue, with zero allowed lateness, carrying the queue's greatest send
-  time in checkpointed state.
+* :func:`mark_late_in_batch` flags deliveries sent before an earlier arrival
+  of the same queue (zero allowed lateness) inside ``foreachBatch`` with the
+  distributed arrival-order operator, carrying each queue's greatest send
+  time across batches in a one-row-per-queue table; :func:`late_marks` does
+  the same with ``applyInPandasWithState`` for moderate trigger sizes.
 * :func:`window_counts` and :func:`distinct_cards_per_hour` are streaming
   aggregations over send-time windows (the latter keeps a HyperLogLog sketch
   per window); late rows still count, so they run without a watermark and the
@@ -194,6 +196,42 @@ def late_marks(stream: DataFrame) -> DataFrame:
     )
 
 
+def carried_max(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """Per-queue greatest send time seen before micro-batch ``batch_id`` (None before the first)."""
+    try:
+        state = spark.read.parquet(state_path)
+    except Exception:
+        return None
+    last = state.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return state.where(F.col("batch_id") == last).select("queue_name", "max_sent")
+
+
+def mark_late_in_batch(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """Add ``late`` to one micro-batch: sent before an earlier arrival of its queue.
+
+    Earlier arrivals are the batch's lower offsets (distributed range
+    operator) and every earlier batch (``carried``, one row per queue).
+    """
+    from quayside.operators.ordered import is_late, previous_max
+
+    marked = previous_max(batch, "msg_offset", "sent_at", ["queue_name"], out_col="__prev")
+    if carried is not None:
+        marked = marked.join(F.broadcast(carried), "queue_name", "left").withColumn(
+            "__prev", F.greatest(F.col("__prev"), F.col("max_sent"))).drop("max_sent")
+    return marked.withColumn("late", is_late(F.col("sent_at"), F.col("__prev"))).drop("__prev")
+
+
+def write_carried_max(batch: DataFrame, carried: DataFrame | None, state_path: str, batch_id: int) -> None:
+    """Store each queue's greatest send time up to and including ``batch_id`` (one row per queue)."""
+    now = batch.groupBy("queue_name").agg(F.max("sent_at").alias("max_sent"))
+    if carried is not None:
+        now = now.unionByName(carried).groupBy("queue_name").agg(F.max("max_sent").alias("max_sent"))
+    (now.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path))
+
+
 def window_counts(classified: DataFrame, duration: str = "30 seconds") -> DataFrame:
     """Deliveries, imported rows, empty keys and invalid messages per queue and send-time window."""
     timed = classified.where(F.col("sent_at").isNotNull())
