@@ -10,7 +10,7 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import CARD_LAYOUT, CARD_REQUIRED_LAYOUT, SCORE_LAYOUT, Layout
@@ -93,13 +93,13 @@ def top_cards_by_messages(spark: SparkSession, tables_dir: str, top: int = 20) -
     """
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     cl = classify(queue_messages(spark, tables_dir).select("payload"), layout, KEY_FIELD)
-    per_card = (cl.where(F.col("status") == "ok").groupBy(F.col(KEY_FIELD).alias("hpan"))
-                .agg(F.count(F.lit(1)).alias("deliveries"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = per_card.agg(F.sum("deliveries")).first()[0] or 0
-        leaders = per_card.orderBy(F.col("deliveries").desc(), F.col("hpan").asc()).limit(top).collect()
-    finally:
-        per_card.unpersist()
+    per_card = cl.where(F.col("status") == "ok").groupBy(F.col(KEY_FIELD).alias("hpan")).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+    # The total is observed during the same pass that takes the top k.
+    obs = Observation("ok_deliveries")
+    leaders = (per_card.observe(obs, F.sum("deliveries").alias("total"))
+               .orderBy(F.col("deliveries").desc(), F.col("hpan").asc()).limit(top).collect())
+    total = obs.get.get("total") or 0
     rows = [(i + 1, r["hpan"], r["deliveries"], r["deliveries"] / total) for i, r in enumerate(leaders)]
     return spark.createDataFrame(rows, "rank int, hpan string, deliveries bigint, share double")
 
