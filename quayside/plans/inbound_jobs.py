@@ -325,7 +325,7 @@ def validate_launch_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_launches(launches, registry).select("run_id", "job", "valid")
 
 
-# Reference SQL (DuckDB, over the lake tables registered as views by name)
+# Expected-result SQL (DuckDB, over the lake tables registered as views by name)
 # stating the results of the fully determined jobs above; tests compare.
 REDELIVERY_REPORT_SQL = """
 SELECT queue_name,

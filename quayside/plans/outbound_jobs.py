@@ -158,7 +158,7 @@ def export_avro_dataset(spark: SparkSession, path_glob: str, layout: Layout) ->
     return sent.select("shard", "batch", F.col("n_records").cast("int").alias("n_records"), "payload")
 
 
-# Reference SQL (DuckDB, over the lake tables registered as views by name)
+# Expected-result SQL (DuckDB, over the lake tables registered as views by name)
 # stating the results of the fully determined jobs above; tests compare.
 
 

@@ -82,7 +82,7 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
 def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed card import that drops deliveries sent before an earlier arrival (zero lateness).
 
-    Each micro-batch is judged with the distributed arrival-order operator
+    Each micro-batch is assessed with the distributed arrival-order operator
     (:func:`quayside.operators.ordered.previous_max`), so a hot queue is
     spread over all tasks; the queue's greatest send time before the batch
     comes from the small per-batch state table written with the previous

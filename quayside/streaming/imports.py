@@ -185,7 +185,7 @@ def _late_marks(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 def late_marks(stream: DataFrame) -> DataFrame:
     """Flag each delivery sent before the greatest send time of earlier deliveries of its queue.
 
-    Judged per message (zero allowed lateness; equal times are on time), with
+    Decided per message (zero allowed lateness; equal times are on time), with
     the queue's greatest send time so far in checkpointed state. Within a
     micro-batch a queue's deliveries are ordered by offset in one group, so a
     group is bounded by the trigger size, not by the stream.
