@@ -122,6 +122,10 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
         )
         if target.one_file_per_partition and target.partition_by:
             rows = rows.repartition(*target.partition_by)
+        elif target.partition_by:
+            # Files per partition value follow its size: hot values are split,
+            # small ones coalesced, instead of one file per task and value.
+            rows = rows.hint("rebalance", *target.partition_by)
         _writer(rows, target, ["run_id", *target.partition_by]).save(target.rows_path)
         if target.partition_by:
             summary = rows.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))

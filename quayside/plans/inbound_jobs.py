@@ -270,15 +270,20 @@ def conform_required_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_landed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions landed more than once, and whether all copies are identical.
 
-    Identical copies are combined map-side first (grouping by every column,
-    NULLs equal), so a transaction landed many times costs one row per
-    distinct version.
+    Repeated ids are found with a count over the id column alone; only the
+    rows of those ids (a small share, joined back with a semi join that Spark
+    broadcasts when the id set is measured small) are then grouped by every
+    column, NULLs equal. Identical copies combine map-side, so a transaction
+    landed many times costs one row per distinct version.
     """
     ct = spark.read.parquet(table_path(tables_dir, "card_transactions"))
     others = [c for c in ct.columns if c != "utrnno"]
-    versions = ct.where(F.col("utrnno").isNotNull()).groupBy("utrnno", *others).agg(F.count(F.lit(1)).alias("n"))
-    per_txn = versions.groupBy("utrnno").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
-    return per_txn.where(F.col("copies") > 1).select(
+    repeated = (ct.where(F.col("utrnno").isNotNull()).groupBy("utrnno").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    dup_rows = ct.join(repeated.select("utrnno"), "utrnno", "left_semi")
+    versions = dup_rows.groupBy("utrnno", *others).agg(F.count(F.lit(1)).alias("n"))
+    per_txn = versions.groupBy("utrnno").agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(per_txn, "utrnno").select(
         "utrnno", F.col("copies").cast("long"), (F.col("versions") == 1).alias("identical"))
 
 
