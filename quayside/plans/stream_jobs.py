@@ -138,8 +138,8 @@ def window_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     out = work_dir(spark, "window_message_counts")
     cl = classify(table_stream(spark, tables_dir, "queue_messages"), layout, KEY_FIELD)
-    S.run_to_table(S.window_counts(cl, "30 seconds"), f"{out}/result", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    S.run_to_changelog(S.window_counts(cl, "30 seconds"), f"{out}/changes", f"{out}/_checkpoint")
+    return S.latest_versions(spark, f"{out}/changes", ["queue_name", "window_start"])
 
 
 def approx_distinct_cards_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,5 +147,5 @@ def approx_distinct_cards_per_window(spark: SparkSession, tables_dir: str) -> Da
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     out = work_dir(spark, "approx_distinct_cards_per_window")
     cl = classify(table_stream(spark, tables_dir, "queue_messages"), layout, KEY_FIELD)
-    S.run_to_table(S.distinct_cards_per_hour(cl, KEY_FIELD), f"{out}/result", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    S.run_to_changelog(S.distinct_cards_per_hour(cl, KEY_FIELD), f"{out}/changes", f"{out}/_checkpoint")
+    return S.latest_versions(spark, f"{out}/changes", ["window_start"])

@@ -21,8 +21,9 @@ ended and never lands a row twice.
   the same with ``applyInPandasWithState`` for moderate trigger sizes.
 * :func:`window_counts` and :func:`distinct_cards_per_hour` are streaming
   aggregations over send-time windows (the latter keeps a HyperLogLog sketch
-  per window); late rows still count, so they run without a watermark and the
-  sink receives the complete result.
+  per window); late rows still count, so they run without a watermark, in
+  update mode into an append-only changelog (:func:`run_to_changelog`) read
+  through :func:`latest_versions`.
 """
 
 from __future__ import annotations
@@ -270,3 +271,31 @@ def run_to_table(result: DataFrame, out_path: str, checkpoint: str, mode: str =
 
     (result.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
+
+
+def run_to_changelog(result: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Run a streaming aggregation in update mode into an append-only changelog.
+
+    Each micro-batch writes only the groups it changed, stamped with its
+    batch id into its own partition (overwritten on replay), so the cost of
+    a trigger follows the traffic, not the number of groups ever seen. Read
+    the current result with :func:`latest_versions`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+
+    q = (result.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(**(trigger or {"availableNow": True})).start())
+    if not trigger:
+        q.awaitTermination()
+    return q
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest version of every group in a changelog written by :func:`run_to_changelog`."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
