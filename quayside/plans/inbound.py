@@ -10,6 +10,10 @@ the run when quarantine is off. Error text never carries payloads.
 Landing layout below an output folder::
 
     rows/run_id=<stamp>[/<partition>=<value>...]/part-*.parquet|.avro
+    summary/run_id=<stamp>/part-*.parquet      (rows per partition value)
+
+Window partitions are named by the window start in epoch seconds, so paths
+do not depend on the session time zone.
     quarantine/run_id=<stamp>/part-*.parquet
 
 Each run overwrites only its own ``run_id`` partitions (dynamic partition

@@ -81,7 +81,7 @@ def message_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery counts per queue and status (UTC day of the send time)."""
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     cl = classify(queue_messages(spark, tables_dir).select("queue_name", "sent_at", "payload"), layout, KEY_FIELD)
-    day = F.to_date(F.col("sent_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("sent_at")) / 86400).cast("int"))  # UTC day
     return cl.groupBy("queue_name", day.alias("day"), "status").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -141,14 +141,14 @@ def import_windowed_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
                             partition_by=["window_start"], one_file_per_partition=True)
     cl = I.require_time(classify(msgs, layout, KEY_FIELD))
     I.land(cl, layout, target, extra_columns=[
-        F.date_format(I.window_start("sent_at", "15 minutes"), "yyyyMMdd'T'HHmmss").alias("window_start")])
+        F.unix_seconds(I.window_start("sent_at", "15 minutes")).alias("window_start")])
     return _window_summary(spark, target, "15 MINUTES")
 
 
 def _window_summary(spark: SparkSession, target: I.ImportTarget, length: str) -> DataFrame:
     """Rows landed per window, from the import's summary table."""
     summary = spark.read.parquet(target.summary_path)
-    start = F.to_timestamp(F.col("window_start").cast("string"), "yyyyMMdd'T'HHmmss")
+    start = F.timestamp_seconds(F.col("window_start").cast("long"))
     return summary.groupBy(start.alias("window_start")).agg(F.sum("rows").cast("long").alias("rows")).select(
         "window_start", (F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_end"), "rows"
     )
@@ -161,7 +161,7 @@ def import_avro_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
                             partition_by=["window_start"], one_file_per_partition=True)
     cl = I.require_time(classify(msgs, layout, KEY_FIELD))
     I.land(cl, layout, target, extra_columns=[
-        F.date_format(I.window_start("sent_at", "30 seconds"), "yyyyMMdd'T'HHmmss").alias("window_start")])
+        F.unix_seconds(I.window_start("sent_at", "30 seconds")).alias("window_start")])
     return _window_summary(spark, target, "30 SECONDS")
 
 
