@@ -368,3 +368,25 @@ WHERE utrnno IS NOT NULL
 GROUP BY utrnno
 HAVING count(*) > 1
 """
+
+RAW_PAYLOAD_SQL = """
+SELECT payload AS transaction_scores
+FROM queue_messages
+WHERE queue_name = 'CARD.TRANS.IN' AND payload IS NOT NULL
+"""
+
+# Field names of the strict card layout, in layout order.
+REQUIRED_CARD_FIELDS = (
+    "PLASTIC_ID UDATE TIME ATMID TERMINAL_TYPE ORGID TRANS_TYPE_MQ TRANS_TYPE RESP RESPCODE CURR_TRANS MSGTYPE "
+    "HPAN EXPRDATE ACCT1 CURRENCY CNVT_CURRENCY UTRNNO REVERSAL REFNUM AUTHIDRESP ACQ_INST ISS_INST "
+    "POS_DATA_CODE SEQNO CARDACCIDC MERCHANT ACQINSTCC SWITCH_TIME SWITCH_DATE SW_CURRENCY FINTRAN "
+    "ADDRESS_NAME ADDRESS_STREET ADDRESS_STATE ADDRESS_COUNTRY ADDRESS_POSTAL_CODE ACQ_SCHM BPC_ADDLDATA "
+    "SERVICE_ID SV_TRACE TRANS_CLASS UTRNNO_MQ MOBILE_PHONE INST_ID CUSTOMER_ID PERSON_ID ACCT_TYPE "
+    "ISSUE_DT CD_CAPT_OLD CD_CAPT_NEW CARRIER SRV_STAT_OLD SRV_STAT_NEW PHONE_CHANGED USER_LOGIN"
+).split()
+
+CONFORM_REQUIRED_SQL = (
+    "SELECT " + ", ".join(f"{n.lower()} AS {n}" for n in REQUIRED_CARD_FIELDS)
+    + " FROM card_transactions WHERE " + " AND ".join(f"{n.lower()} IS NOT NULL" for n in REQUIRED_CARD_FIELDS)
+)
+

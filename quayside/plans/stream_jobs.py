@@ -149,3 +149,14 @@ def approx_distinct_cards_per_window(spark: SparkSession, tables_dir: str) -> Da
     cl = classify(table_stream(spark, tables_dir, "queue_messages"), layout, KEY_FIELD)
     S.run_to_changelog(S.distinct_cards_per_hour(cl, KEY_FIELD), f"{out}/changes", f"{out}/_checkpoint")
     return S.latest_versions(spark, f"{out}/changes", ["window_start"])
+
+
+# Expected-result SQL (DuckDB, over the lake tables registered as views by name).
+FIRST_DELIVERIES_SQL = """
+SELECT message_id, min(msg_offset) AS msg_offset,
+       arg_min(queue_name, msg_offset) AS queue_name,
+       arg_min(sent_at, msg_offset) AS sent_at,
+       arg_min(payload, msg_offset) AS payload
+FROM queue_messages
+GROUP BY message_id
+"""
