@@ -132,13 +132,15 @@ def xml_to_json(messages: DataFrame) -> DataFrame:
 
 
 def classify_xml(messages: DataFrame, layout: Layout, key_field: str | None = "HPAN") -> DataFrame:
-    """Add ``status`` and the layout's typed fields to each XML message."""
+    """Add ``status``, the decoded text as ``payload`` and the layout's typed fields to each XML message."""
     keep = [c for c in messages.columns if c not in layout.names]
     parsed = spread_for_decoding(messages).select(
         *keep, parse_column(F.col("body"), F.col("charset"), layout, key_field).alias("p"))
     rec = F.from_json(F.col("p.typed"), layout.struct_type())
-    typed = parsed.select(*keep, F.col("p.status").alias("status"), rec.alias("__rec"))
-    return typed.select(*keep, "status", *[F.col("__rec")[f.name].alias(f.name) for f in layout.fields])
+    text = [] if "payload" in keep else [F.col("p.text").alias("payload")]
+    typed = parsed.select(*keep, *text, F.col("p.status").alias("status"), rec.alias("__rec"))
+    out = keep + ([] if "payload" in keep else ["payload"])
+    return typed.select(*out, "status", *[F.col("__rec")[f.name].alias(f.name) for f in layout.fields])
 
 
 def repair_charsets(messages: DataFrame) -> DataFrame:

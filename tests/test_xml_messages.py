@@ -96,3 +96,15 @@ def test_repair_matches_brute_force(spark, odd):
         except (UnicodeDecodeError, LookupError):
             text = None
         assert got[r.msg_offset] == (used, text)
+
+
+def test_xml_quarantine_carries_text_and_reason(spark, odd):
+    from quayside.plans import inbound as I
+    from quayside.session import work_dir
+
+    wide = read_layouts(spark, f"{odd}/schema_fields.parquet")["dth_sv_cardtrans_ibmmq"]
+    target = I.ImportTarget(work_dir(spark, "xml-q"), run_id=1)
+    I.land(classify_xml(spark.read.parquet(f"{odd}/xml_messages.parquet"), wide), wide, target)
+    bad = I.read_quarantine(spark, target).collect()
+    assert bad and all(r.reason in {"charset", "not_xml", "repeated", "type", "null_key"} for r in bad)
+    assert all(r.payload is not None for r in bad if r.reason != "charset")
