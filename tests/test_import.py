@@ -7,6 +7,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quayside.layouts import read_layouts
 from quayside.operators.decode import classify, payload_status
 from quayside.plans import inbound as I
@@ -222,3 +224,18 @@ def test_avro_import_round_trip(spark, wide):
     I.import_messages(df, wide, target)
     back = I.read_rows(spark, target, wide).collect()
     assert [(r.HPAN, r.RESP, r.run_id) for r in back] == [("k", 2, 7)]
+
+
+def test_windowed_import_quarantines_missing_send_time(spark, wide):
+    import datetime as dt
+
+    # invented deliveries: one on time, one without a send time
+    df = spark.createDataFrame(
+        [(1, "m1", dt.datetime(2026, 3, 2, 0, 0, 5), '{"HPAN":"k"}'), (2, "m2", None, '{"HPAN":"k"}')],
+        "msg_offset bigint, message_id string, sent_at timestamp, payload string",
+    )
+    target = I.ImportTarget(work_dir(spark, "null-time"), run_id=1, partition_by=["w"], one_file_per_partition=True)
+    counts = I.land(I.require_time(classify(df, wide)), wide, target,
+                    extra_columns=[F.unix_seconds(I.window_start("sent_at", "30 seconds")).alias("w")])
+    assert (counts.rows_written, counts.rows_invalid) == (1, 1)
+    assert [(r.msg_offset, r.reason) for r in I.read_quarantine(spark, target).collect()] == [(2, "null_time")]
