@@ -6,7 +6,6 @@ import collections
 import json
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from quayside.layouts import read_layouts
@@ -15,6 +14,7 @@ from quayside.plans import inbound as I
 from quayside.plans import inbound_jobs as J
 from quayside.session import work_dir
 
+
 @pytest.fixture(scope="module")
 def layouts(spark, sf001):
     return read_layouts(spark, f"{sf001}/schema_fields.parquet")
