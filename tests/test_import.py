@@ -239,3 +239,41 @@ def test_windowed_import_quarantines_missing_send_time(spark, wide):
                     extra_columns=[F.unix_seconds(I.window_start("sent_at", "30 seconds")).alias("w")])
     assert (counts.rows_written, counts.rows_invalid) == (1, 1)
     assert [(r.msg_offset, r.reason) for r in I.read_quarantine(spark, target).collect()] == [(2, "null_time")]
+
+
+def _value_strategy(field_type):
+    from hypothesis import strategies as st
+
+    if field_type == "string":
+        return st.text(max_size=12)
+    lo, hi = (-(2**31), 2**31 - 1) if field_type == "int" else (-(2**63), 2**63 - 1)
+    return st.one_of(st.integers(lo, hi), st.sampled_from([lo, hi, 0]))
+
+
+def test_valid_objects_decode_exactly(spark, wide):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    fields = {f.name: f.type for f in wide.fields}
+    names = sorted(fields)
+
+    @st.composite
+    def payloads(draw):
+        chosen = draw(st.lists(st.sampled_from(names), unique=True, max_size=12))
+        obj = {n: draw(st.one_of(st.none(), _value_strategy(fields[n]))) for n in chosen}
+        obj["HPAN"] = draw(st.text(min_size=1, max_size=8))
+        items = list(obj.items())
+        draw(st.randoms()).shuffle(items)
+        text = json.dumps(dict(items), ensure_ascii=draw(st.booleans()), indent=draw(st.sampled_from([None, 2])))
+        return obj, text
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(payloads(), min_size=1, max_size=15))
+    def check(cases):
+        got, rows = statuses(spark, wide, [t for _, t in cases])
+        assert got == ["ok"] * len(cases)
+        for (obj, _), row in zip(cases, rows):
+            for name in names:
+                assert row[name] == obj.get(name), name
+
+    check()
