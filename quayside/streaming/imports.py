@@ -146,16 +146,50 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame([best[["message_id", "msg_offset", "queue_name", "sent_at", "payload"]]])
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def _first_delivery_forgetting(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    watermark = state.getCurrentWatermarkMs()
+    if state.hasTimedOut or (state.exists and state.get[1] <= watermark):
+        # Expired: forget the id (a call with new data does not report the timeout).
+        state.remove()
+        if state.hasTimedOut:
+            return
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            cand = pdf.loc[pdf["msg_offset"].idxmin()]
+            if best is None or cand["msg_offset"] < best["msg_offset"]:
+                best = cand
+    if state.exists or best is None:
+        return
+    sent = best["sent_at"]
+    sent_ms = int(pd.Timestamp(sent).value // 1_000_000) if not pd.isna(sent) else 0
+    # The id expires once the watermark (greatest send time minus the bound)
+    # passes its own send time; never in the past.
+    expires = max(sent_ms, watermark + 1)
+    state.update((int(best["msg_offset"]), expires))
+    state.setTimeoutTimestamp(expires)
+    yield pd.DataFrame([best[["message_id", "msg_offset", "queue_name", "sent_at", "payload"]]])
+
+
+def first_deliveries(stream: DataFrame, forget_after_seconds: int | None = None) -> DataFrame:
     """The first delivery (lowest offset) of each broker message id; later ones are dropped.
 
-    The ids already emitted are kept in checkpointed state, however far
-    apart their deliveries arrive.
+    By default every id ever emitted stays in checkpointed state, however far
+    apart its deliveries arrive; for large streams use the RocksDB state
+    store so that state lives on local disks. With ``forget_after_seconds``
+    an id is forgotten once the send-time watermark has moved that far past
+    it, which bounds the state at the cost of letting a redelivery that
+    arrives later than that through again.
     """
-    return stream.select("message_id", "msg_offset", "queue_name", "sent_at", "payload").groupBy(
-        "message_id"
-    ).applyInPandasWithState(
-        _first_delivery, FIRST_DELIVERY_SCHEMA, "first_offset long", "append", GroupStateTimeout.NoTimeout
+    cols = stream.select("message_id", "msg_offset", "queue_name", "sent_at", "payload")
+    if forget_after_seconds is None:
+        return cols.groupBy("message_id").applyInPandasWithState(
+            _first_delivery, FIRST_DELIVERY_SCHEMA, "first_offset long", "append", GroupStateTimeout.NoTimeout
+        )
+    watermarked = cols.withWatermark("sent_at", f"{int(forget_after_seconds)} seconds")
+    return watermarked.groupBy("message_id").applyInPandasWithState(
+        _first_delivery_forgetting, FIRST_DELIVERY_SCHEMA, "first_offset long, expires_ms long",
+        "append", GroupStateTimeout.EventTimeTimeout,
     )
 
 
