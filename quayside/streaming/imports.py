@@ -232,15 +232,27 @@ def late_marks(stream: DataFrame) -> DataFrame:
 
 
 def carried_max(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """Per-queue greatest send time seen before micro-batch ``batch_id`` (None before the first)."""
+    """Per-queue greatest send time seen before micro-batch ``batch_id`` (None before the first).
+
+    The previous batch's state is read by its own path, so the cost does not
+    grow with the number of batches; only when that batch left no state (a
+    gap) are the stored batches scanned for the latest one before it.
+    """
+    if batch_id <= 0:
+        return None
+    schema = "queue_name string, max_sent timestamp"
+    try:
+        return spark.read.schema(schema).parquet(f"{state_path}/batch={batch_id - 1}")
+    except Exception:
+        pass
     try:
         state = spark.read.parquet(state_path)
     except Exception:
         return None
-    last = state.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    last = state.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     if last is None:
         return None
-    return state.where(F.col("batch_id") == last).select("queue_name", "max_sent")
+    return state.where(F.col("batch") == last).select("queue_name", "max_sent")
 
 
 def mark_late_in_batch(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
@@ -263,8 +275,7 @@ def write_carried_max(batch: DataFrame, carried: DataFrame | None, state_path: s
     now = batch.groupBy("queue_name").agg(F.max("sent_at").alias("max_sent"))
     if carried is not None:
         now = now.unionByName(carried).groupBy("queue_name").agg(F.max("max_sent").alias("max_sent"))
-    (now.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path))
+    now.write.mode("overwrite").parquet(f"{state_path}/batch={int(batch_id)}")
 
 
 def window_counts(classified: DataFrame, duration: str = "30 seconds") -> DataFrame:
