@@ -125,7 +125,10 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
             *[F.col(f.name) for f in layout.fields], *(extra_columns or []), stamp
         )
         if target.one_file_per_partition and target.partition_by:
-            rows = rows.repartition(*target.partition_by)
+            # An explicit partition count keeps adaptive execution from
+            # coalescing the windows into a few tasks that write every file.
+            n = int(cached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(max(n, cached.sparkSession.sparkContext.defaultParallelism), *target.partition_by)
         elif target.partition_by:
             # Files per partition value follow its size: hot values are split,
             # small ones coalesced, instead of one file per task and value.
