@@ -121,9 +121,10 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
     cached = watched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamp = F.lit(int(target.run_id)).cast("long").alias("run_id")
-        rows = cached.where(F.col("status") == "ok").select(
+        landed = cached.where(F.col("status") == "ok").select(
             *[F.col(f.name) for f in layout.fields], *(extra_columns or []), stamp
         )
+        rows = landed
         if target.one_file_per_partition and target.partition_by:
             # An explicit partition count keeps adaptive execution from
             # coalescing the windows into a few tasks that write every file.
@@ -135,7 +136,7 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
             rows = rows.hint("rebalance", *target.partition_by)
         _writer(rows, target, ["run_id", *target.partition_by]).save(target.rows_path)
         if target.partition_by:
-            summary = rows.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
+            summary = landed.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
             (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id").parquet(target.summary_path))
         if target.on_error == "quarantine":
