@@ -118,6 +118,11 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
     )
     if target.on_error == "fail":
         watched = _fail_on_invalid(watched)
+    if "payload" in watched.columns:
+        # Only quarantined deliveries need their raw payload: keep the
+        # persisted decode small.
+        watched = watched.withColumn(
+            "payload", F.when(F.col("status").isin(*INVALID_REASONS), F.col("payload")))
     cached = watched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamp = F.lit(int(target.run_id)).cast("long").alias("run_id")

@@ -82,6 +82,7 @@ class StreamImport:
             cl = cl.withColumn("status", F.when(
                 F.col("status").isin("ok", "empty_key") & F.col("sent_at").isNull(), F.lit("null_time")
             ).otherwise(F.col("status")))
+        cl = cl.withColumn("payload", F.when(F.col("status").isin(*INVALID_REASONS), F.col("payload")))
         cl = cl.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stamp = [F.lit(self.run_id).cast("long").alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")]
