@@ -277,3 +277,21 @@ def test_valid_objects_decode_exactly(spark, wide):
                 assert row[name] == obj.get(name), name
 
     check()
+
+
+def test_single_launch(spark, sf001):
+    from quayside.plans.launches import run_launch
+
+    registry = spark.read.parquet(f"{sf001}/schema_fields.parquet")
+    queue = spark.read.parquet(f"{sf001}/queue_messages.parquet").where("queue_name = 'CARD.TRANS.IN'")
+    out = work_dir(spark, "one-launch")
+    export = run_launch(spark, {"run_id": 7, "direction": "EXPORT", "export_mode": "export_data",
+                                "schema_name": "transaction_prod_score_summary",
+                                "dataset_path": f"{sf001}/score_summaries.parquet",
+                                "source_field": "transaction_scores", "target_field": "score",
+                                "shards": 2, "batch_size": 500, "root_tag": "batch"}, registry, out, queue).first()
+    assert (export.job, export.outcome, export.output_rows) == ("export_data", "done", 4)
+    rejected = run_launch(spark, {"run_id": 8, "direction": "exprot", "dataset_path": "x"}, registry, out, queue).first()
+    assert (rejected.job, rejected.valid, rejected.outcome) == (None, False, "rejected")
+    with pytest.raises(ValueError):
+        run_launch(spark, {"run_id": 9, "dataset_path": "x", "password": "made-up"}, registry, out, queue)
