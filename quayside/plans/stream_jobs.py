@@ -8,12 +8,11 @@ returns the query's final output read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import CARD_LAYOUT
-from quayside.operators.decode import INVALID_REASONS, classify
+from quayside.operators.decode import classify
 from quayside.plans.inbound_jobs import CARD_QUEUE, KEY_FIELD
 from quayside.plans.outbound_jobs import layout_of
 from quayside.session import table_path, work_dir
@@ -82,46 +81,17 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
 def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed card import that drops deliveries sent before an earlier arrival (zero lateness).
 
-    Each micro-batch is assessed with the distributed arrival-order operator
-    (:func:`quayside.operators.ordered.previous_max`), so a hot queue is
-    spread over all tasks; the queue's greatest send time before the batch
-    comes from the small per-batch state table written with the previous
-    batch's output. A replayed batch reads the same state and overwrites its
-    own outputs.
+    Each micro-batch is assessed with the distributed arrival-order operator,
+    so a hot queue is spread over all tasks, with each queue's greatest send
+    time carried between batches (see :class:`quayside.streaming.imports.StreamImport`).
+    Dropped late deliveries are counted per pane.
     """
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    out = work_dir(spark, "drop_late_messages")
     stream = table_stream(spark, tables_dir, "queue_messages").where(F.col("queue_name") == CARD_QUEUE)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        carried = S.carried_max(spark, f"{out}/_lateness_state", batch_id)
-        marked = S.mark_late_in_batch(batch, carried)
-        cl = classify(marked, layout, KEY_FIELD).withColumn(
-            "status",
-            F.when(F.col("status").isin("ok", "empty_key") & F.col("sent_at").isNull(), F.lit("null_time"))
-            .when((F.col("status") == "ok") & F.col("late"), F.lit("late"))
-            .otherwise(F.col("status")),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stamp = F.lit(int(batch_id)).cast("long").alias("batch_id")
-            rows = cl.where(F.col("status") == "ok").select(
-                *[F.col(f.name) for f in layout.fields], "msg_offset", "sent_at", stamp)
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out}/rows"))
-            bad = cl.where(F.col("status").isin(*INVALID_REASONS)).select(
-                "msg_offset", "message_id", "sent_at", "payload", F.col("status").alias("reason"), stamp)
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out}/quarantine"))
-            dropped = cl.agg(F.sum(F.when(F.col("status") == "late", 1).otherwise(0)).cast("long").alias("late_dropped"))
-            (dropped.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out}/late_counts"))
-            S.write_carried_max(marked, carried, f"{out}/_lateness_state", batch_id)
-        finally:
-            cl.unpersist()
-
-    (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{out}/_checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(f"{out}/rows").select("msg_offset", "sent_at")
+    imp = S.StreamImport(layout, work_dir(spark, "drop_late_messages"), run_id=1, key_field=KEY_FIELD,
+                         drop_late=True, keep_columns=("msg_offset", "sent_at"))
+    imp.run_available(stream)
+    return spark.read.parquet(imp.rows_path).select("msg_offset", "sent_at")
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

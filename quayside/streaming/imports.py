@@ -56,9 +56,14 @@ class StreamImport:
     """Decode, key-filter and land a message stream, micro-batch by micro-batch."""
 
     def __init__(self, layout: Layout, out_dir: str, run_id: int, key_field: str | None = "HPAN",
-                 require_time: bool = False):
+                 require_time: bool = False, drop_late: bool = False, keep_columns: tuple[str, ...] = ()):
+        """``require_time`` quarantines deliveries without a send time (``null_time``);
+        ``drop_late`` drops deliveries sent before an earlier arrival of their
+        queue (zero allowed lateness, counted per pane); ``keep_columns`` are
+        message columns landed next to the layout fields."""
         self.layout, self.out_dir, self.run_id = layout, out_dir, int(run_id)
-        self.key_field, self.require_time = key_field, require_time
+        self.key_field, self.require_time, self.drop_late = key_field, require_time or drop_late, drop_late
+        self.keep_columns = tuple(keep_columns)
 
     @property
     def checkpoint(self) -> str:
@@ -76,17 +81,30 @@ class StreamImport:
     def panes_path(self) -> str:
         return f"{self.out_dir}/panes"
 
+    @property
+    def lateness_state_path(self) -> str:
+        return f"{self.out_dir}/_lateness_state"
+
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = None
+        if self.drop_late:
+            carried = carried_max(spark, self.lateness_state_path, batch_id)
+            batch = mark_late_in_batch(batch, carried)
         cl = classify(batch, self.layout, self.key_field)
+        valid = F.col("status").isin("ok", "empty_key")
+        status = F.col("status")
         if self.require_time:
-            cl = cl.withColumn("status", F.when(
-                F.col("status").isin("ok", "empty_key") & F.col("sent_at").isNull(), F.lit("null_time")
-            ).otherwise(F.col("status")))
+            status = F.when(valid & F.col("sent_at").isNull(), F.lit("null_time")).otherwise(status)
+        if self.drop_late:
+            status = F.when((status == "ok") & F.col("late"), F.lit("late")).otherwise(status)
+        cl = cl.withColumn("status", status)
         cl = cl.withColumn("payload", F.when(F.col("status").isin(*INVALID_REASONS), F.col("payload")))
         cl = cl.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stamp = [F.lit(self.run_id).cast("long").alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")]
-            rows = cl.where(F.col("status") == "ok").select(*[F.col(f.name) for f in self.layout.fields], *stamp)
+            rows = cl.where(F.col("status") == "ok").select(
+                *[F.col(f.name) for f in self.layout.fields], *self.keep_columns, *stamp)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.rows_path))
             bad = cl.where(F.col("status").isin(*INVALID_REASONS)).select(
@@ -98,11 +116,14 @@ class StreamImport:
                 F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("long").alias("rows_written"),
                 F.sum(F.when(F.col("status") == "empty_key", 1).otherwise(0)).cast("long").alias("rows_empty_key"),
                 F.sum(F.when(F.col("status").isin(*INVALID_REASONS), 1).otherwise(0)).cast("long").alias("rows_invalid"),
+                F.sum(F.when(F.col("status") == "late", 1).otherwise(0)).cast("long").alias("rows_late"),
                 F.min("msg_offset").alias("first_offset"),
                 F.max("msg_offset").alias("last_offset"),
             ).select("*", *stamp)
             (pane.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.panes_path))
+            if self.drop_late:
+                write_carried_max(batch, carried, self.lateness_state_path, batch_id)
         finally:
             cl.unpersist()
 
