@@ -88,9 +88,13 @@ class StreamImport:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = None
+        source = None
         if self.drop_late:
+            # Lateness reads the micro-batch several times (ranges, marks, state):
+            # read the source once.
+            source = batch.persist(StorageLevel.MEMORY_AND_DISK)
             carried = carried_max(spark, self.lateness_state_path, batch_id)
-            batch = mark_late_in_batch(batch, carried)
+            batch = mark_late_in_batch(source, carried)
         cl = classify(batch, self.layout, self.key_field)
         valid = F.col("status").isin("ok", "empty_key")
         status = F.col("status")
@@ -123,9 +127,11 @@ class StreamImport:
             (pane.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.panes_path))
             if self.drop_late:
-                write_carried_max(batch, carried, self.lateness_state_path, batch_id)
+                write_carried_max(source, carried, self.lateness_state_path, batch_id)
         finally:
             cl.unpersist()
+            if source is not None:
+                source.unpersist()
 
     def start(self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None):
         writer = stream.writeStream.foreachBatch(self._write_batch).option("checkpointLocation", self.checkpoint)
