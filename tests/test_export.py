@@ -346,3 +346,14 @@ def test_resend_after_failure_part_way_leaves_one_row_per_message(spark, sf001):
     send_to_table(msgs, table, run_id=1)
     back = read_message_table(spark, table).collect()
     assert sorted((r.shard, r.batch, r.payload) for r in back) == sorted((r.shard, r.batch, r.payload) for r in msgs.collect())
+
+
+def test_session_sends_nothing_after_a_failed_data_send(spark):
+    import os
+
+    df = spark.createDataFrame([("a",), (None,)], "transaction_scores string")
+    opts = E.ExportOptions(source_field="transaction_scores", target_field="score", shards=1, batch_size=5, root_tag="b")
+    table = work_dir(spark, "failed-session")
+    with pytest.raises(Exception, match="required field transaction_scores"):
+        E.ExportSession(spark, table, run_id=1).send(df, opts, SCORE)
+    assert not os.path.exists(f"{table}/run_id=1/kind=count") and not os.path.exists(f"{table}/run_id=1/kind=final")
