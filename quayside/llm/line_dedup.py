@@ -16,6 +16,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.llm.tables import WHITE_SPACE, lower_ascii, saved, trimmed
 from quayside.session import table_path
@@ -65,7 +66,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
             .select("doc_id", F.unhex(F.md5("line")).alias("key")).distinct())
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
+@F.pandas_udf(StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def _without(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     out = []
     white = WHITE_SPACE.encode()

@@ -188,13 +188,13 @@ def group_links(groups: DataFrame, percent: int, block_shingles: int) -> DataFra
     apart = parts.where("blocks > 1 and root != pivot").select("pivot", "node", F.col("block").alias("home"), "blocks")
     if apart.isEmpty():
         return inside
-    asking = (apart.join(groups, ["pivot", "node"])
+    asking = saved(apart.join(groups, ["pivot", "node"])
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block != home")
               .withColumn("turn", F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")))
-              .select("pivot", "block", "turn", "node", "shingles"))
+              .select("pivot", "block", "turn", "node", "shingles"), "asking")
     turns = asking.select("pivot", "block", "turn").distinct()
-    asked = parts.join(groups, ["pivot", "node"]).join(turns, ["pivot", "block"]).select(
-        "pivot", "block", "turn", "root", "shingles")
+    asked = saved(parts.join(groups, ["pivot", "node"]).join(turns, ["pivot", "block"]).select(
+        "pivot", "block", "turn", "root", "shingles"), "asked")
 
     def across(asking: pa.Table, asked: pa.Table) -> pa.Table:
         index, roots = _Overlaps(_sets_in(asked["shingles"])), asked["root"].to_numpy()

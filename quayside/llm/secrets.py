@@ -91,6 +91,8 @@ def fit_secret_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LinearChai
         for begin, end in _windows(text):
             places, features = _tokens(text, begin, end)
             tags = _tags(places, values)
+            if not any(tags) and _NAME.search(text, begin, end):
+                continue  # may be a secret that the rules don't know
             sequences.append((features, tags))
             if any(tags):
                 secrets += 1

@@ -76,12 +76,12 @@ class ToxicityModel:
         return automaton
 
 
-def _features(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, float, float]:
-    """Constant, weight by length, and weight; the last two on a logarithmic scale."""
+def _features(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, float]:
+    """Constant, and the matched weight by the number of words on a logarithmic scale."""
     folded = fold(text)
     total = sum(weight for _, weight in automaton.iter_long(folded)) if len(automaton) else 0.0
     words = max(10, len(folded.split()))
-    return 1.0, float(np.log1p(100 * total / words)), float(np.log1p(total))
+    return 1.0, float(np.log1p(100 * total / words))
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> tuple[float, ...]:
@@ -106,7 +106,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityMode
     texts = [(row.text, int(row.toxic > 0)) for row in sample.toLocalIterator()]
     labels = Counter(y for _, y in texts)
     if len(labels) < 2:
-        return ToxicityModel({}, (-6.0, 0.0, 0.0))
+        return ToxicityModel({}, (-6.0, 0.0))
     for text, y in texts:
         words = set(fold(text).split())
         counted[y].update({f" {w[:n]}" for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
@@ -133,7 +133,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton, curve = shared.value.automaton(), np.array(shared.value.curve)
         for texts in batches:
-            z = np.array([_features(automaton, text) for text in texts]).reshape(-1, 3) @ curve
+            z = np.array([_features(automaton, text) for text in texts]).reshape(-1, 2) @ curve
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     return docs.withColumn("toxicity", score("text"))
