@@ -34,12 +34,12 @@ _CONTROL_CLASS = "[\\x{0}-\\x{1F}]"
 # Control characters that XML 1.0 forbids even as character references.
 _ILLEGAL_XML_CLASS = "[\\x{0}-\\x{8}\\x{B}\\x{C}\\x{E}-\\x{1F}]"
 
-_XML_NAME_RE = re.compile(r"^[A-Za-z_][A-Za-z0-9_.-]*$")
+_XML_NAME_RE = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*")
 
 
 def is_xml_name(tag: str | None) -> bool:
     """True when ``tag`` may be used as an element name on the wire."""
-    return tag is not None and bool(_XML_NAME_RE.match(tag))
+    return tag is not None and bool(_XML_NAME_RE.fullmatch(tag))
 
 
 def escape_xml(value: Column) -> Column:

@@ -34,6 +34,7 @@ exact for every delivery that passed the strict check.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -44,13 +45,14 @@ from pyspark.sql.functions import pandas_udf
 
 from quayside.layouts import Layout
 
-INVALID_REASONS = ("null_payload", "not_json", "not_object", "type", "null_key", "missing", "null_time")
-STATUSES = ("ok", "empty_key") + INVALID_REASONS
+# Every other status is the reason why a message is invalid.
+VALID_STATUSES = ("ok", "empty_key", "late")
 
 # The UDF below must run on executors where this package may not be
 # installed, so its module travels with the function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LONG_NUMBER = re.compile(r"[0-9.]{500}")
 _RANGES = {"int": (-(2**31), 2**31 - 1), "long": (-(2**63), 2**63 - 1)}
 
 
@@ -65,6 +67,11 @@ def _no_repeated_keys(pairs):
     return obj
 
 
+def _bounded_int(digits: str) -> int:
+    """An integer; one far beyond every field's range becomes a fixed such number, whatever its length."""
+    return int(digits) if len(digits) < 40 else 10**40
+
+
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
@@ -74,7 +81,8 @@ def payload_status(payload: str | None, types: dict[str, str], required: tuple[s
     if payload is None:
         return "null_payload"
     try:
-        obj = json.loads(payload, object_pairs_hook=_no_repeated_keys, parse_constant=_reject_constant)
+        obj = json.loads(payload, object_pairs_hook=_no_repeated_keys, parse_constant=_reject_constant,
+                         parse_int=_bounded_int)
     except (ValueError, RecursionError):
         return "not_json"
     if not isinstance(obj, dict):
@@ -100,21 +108,35 @@ def payload_status(payload: str | None, types: dict[str, str], required: tuple[s
     return "ok"
 
 
+def known_fields(payload: str, types: dict[str, str]) -> str | None:
+    """A valid payload cut down to its layout fields, if Spark's JSON reader may refuse it as a whole.
+
+    That reader limits nesting and the length of numbers, also in fields that
+    nobody asks for. None if the payload is within the limits.
+    """
+    if payload.count("{") + payload.count("[") < 500 and not _LONG_NUMBER.search(payload):
+        return None
+    values = json.loads(payload, parse_int=_bounded_int)
+    return json.dumps({name: value for name, value in values.items() if name in types})
+
+
 def status_column(payload: Column, layout: Layout, key_field: str | None) -> Column:
-    """The strict status of each payload, computed in Arrow batches."""
+    """Struct ``status, cut``: the strict status of each payload, and what to read instead of it, if anything."""
     types = {f.name: f.type for f in layout.fields}
     required = tuple(f.name for f in layout.fields if not f.nullable)
     key = key_field or None
 
-    @pandas_udf("string")
-    def statuses(payloads: pd.Series) -> pd.Series:
-        return pd.Series([payload_status(p, types, required, key) for p in payloads], dtype=object)
+    @pandas_udf("struct<status: string, cut: string>")
+    def statuses(payloads: pd.Series) -> pd.DataFrame:
+        status = [payload_status(p, types, required, key) for p in payloads]
+        cut = [known_fields(p, types) if s in VALID_STATUSES else None for p, s in zip(payloads, status)]
+        return pd.DataFrame({"status": status, "cut": cut}, dtype=object)
 
     return statuses(payload)
 
 
 def spread_for_decoding(messages: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding every core when the input arrives in fewer partitions.
+    """Give CPU-heavy decoding every core when a table's scan has fewer partitions.
 
     A large input already has many splits and is left alone (no shuffle); a
     small one read as a single split (one Parquet row group) would otherwise
@@ -141,15 +163,13 @@ def classify(
     """
     if key_field and not layout.has_field(key_field):
         raise ValueError(f"key field {key_field!r} is not a field of layout {layout.name!r}")
-    messages = spread_for_decoding(messages)
     keep = [c for c in messages.columns if c not in layout.names]
     payload = F.col(payload_col)
-    record = F.from_json(payload, layout.struct_type(), {"mode": "PERMISSIVE"})
-    with_status = messages.select(
-        *keep, status_column(payload, layout, key_field).alias("status"), record.alias("__rec")
-    )
+    checked = messages.select(*keep, payload.alias("__payload"), status_column(payload, layout, key_field).alias("__check"))
+    record = F.from_json(F.coalesce("__check.cut", "__payload"), layout.struct_type())
+    with_status = checked.select(*keep, F.col("__check.status").alias("status"), record.alias("__rec"))
     return with_status.select(*keep, "status", *[F.col("__rec")[f.name].alias(f.name) for f in layout.fields])
 
 
-def invalid_status() -> Column:
-    return F.col("status").isin(*INVALID_REASONS)
+def is_invalid() -> Column:
+    return ~F.col("status").isin(*VALID_STATUSES)

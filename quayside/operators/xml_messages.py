@@ -38,7 +38,6 @@ from pyspark.sql.functions import pandas_udf
 
 from quayside.functions.charset import charset_label, decode_strict, repaired_charset
 from quayside.layouts import Layout
-from quayside.operators.decode import spread_for_decoding
 
 # The UDFs below must run on executors where this package may not be
 # installed, so these modules travel with the functions.
@@ -61,9 +60,10 @@ def xml_children(text: str) -> tuple[dict[str, str] | None, str | None]:
     for child in root:
         if not isinstance(child.tag, str):
             continue
-        if child.tag in out:
+        name = child.tag.rpartition("}")[2]  # without its namespace
+        if name in out:
             return None, "repeated"
-        out[child.tag] = "".join(child.itertext())
+        out[name] = "".join(child.itertext())
     return out, None
 
 
@@ -77,9 +77,9 @@ def typed_record(children: dict[str, str], types: dict[str, str]) -> tuple[dict
         if t == "string":
             rec[name] = value
         else:
-            if not _INTEGER.fullmatch(value):
+            if not _INTEGER.fullmatch(value) or len(value.lstrip("-0")) > 19:
                 return None, "type"
-            n = int(value)
+            n = int(value[:1] + value[1:].lstrip("0") if len(value) > 20 else value)
             lo, hi = _RANGES[t]
             if not lo <= n <= hi:
                 return None, "type"
@@ -124,7 +124,7 @@ def parse_column(body: Column, charset: Column, layout: Layout | None = None, ke
 
 def xml_to_json(messages: DataFrame) -> DataFrame:
     """``msg_offset, valid, json``: each XML body as one flat JSON object (NULL when invalid)."""
-    parsed = spread_for_decoding(messages).select(
+    parsed = messages.select(
         "msg_offset", parse_column(F.col("body"), F.col("charset")).alias("p"))
     return parsed.select(
         "msg_offset", (F.col("p.status") == "ok").alias("valid"), F.col("p.json").alias("json")
@@ -134,10 +134,12 @@ def xml_to_json(messages: DataFrame) -> DataFrame:
 def classify_xml(messages: DataFrame, layout: Layout, key_field: str | None = "HPAN") -> DataFrame:
     """Add ``status``, the decoded text as ``payload`` and the layout's typed fields to each XML message."""
     keep = [c for c in messages.columns if c not in layout.names]
-    parsed = spread_for_decoding(messages).select(
+    parsed = messages.select(
         *keep, parse_column(F.col("body"), F.col("charset"), layout, key_field).alias("p"))
     rec = F.from_json(F.col("p.typed"), layout.struct_type())
-    text = [] if "payload" in keep else [F.col("p.text").alias("payload")]
+    # A body that its charset can't decode is kept as base64, so that quarantine holds all of it.
+    undecoded = F.when(F.col("body").isNotNull(), F.concat(F.lit("base64:"), F.base64("body")))
+    text = [] if "payload" in keep else [F.coalesce("p.text", undecoded).alias("payload")]
     typed = parsed.select(*keep, *text, F.col("p.status").alias("status"), rec.alias("__rec"))
     out = keep + ([] if "payload" in keep else ["payload"])
     return typed.select(*out, "status", *[F.col("__rec")[f.name].alias(f.name) for f in layout.fields])

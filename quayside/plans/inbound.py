@@ -28,9 +28,10 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.layouts import Layout
-from quayside.operators.decode import INVALID_REASONS, classify
+from quayside.operators.decode import classify, is_invalid
 from quayside.sources.files import avro_format, check_format
 
 QUARANTINE_COLUMNS = ("msg_offset", "message_id", "sent_at", "payload", "reason")
@@ -42,6 +43,8 @@ class ImportCounts:
     rows_written: int = 0
     rows_empty_key: int = 0
     rows_invalid: int = 0
+    first_offset: int | None = None
+    last_offset: int | None = None
 
 
 @dataclass
@@ -54,6 +57,9 @@ class ImportTarget:
     on_error: str = "quarantine"
     partition_by: list[str] = field(default_factory=list)
     one_file_per_partition: bool = False
+    # What the import wrote; a run without rows leaves no file to take a schema from.
+    rows_schema: StructType | None = None
+    summary_schema: StructType | None = None
 
     @property
     def rows_path(self) -> str:
@@ -79,11 +85,11 @@ def queue_deliveries(messages: DataFrame, queue_name: str | None) -> DataFrame:
 
 
 def invalid_reason() -> Column:
-    return F.when(F.col("status").isin(*INVALID_REASONS), F.col("status"))
+    return F.when(is_invalid(), F.col("status"))
 
 
 def _fail_on_invalid(df: DataFrame) -> DataFrame:
-    bad = F.col("status").isin(*INVALID_REASONS)
+    bad = is_invalid()
     message = F.concat(
         F.lit("invalid message at offset "), F.coalesce(F.col("msg_offset").cast("string"), F.lit("?")),
         F.lit(": "), F.col("status"),
@@ -109,12 +115,15 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
     landed directory.
     """
     obs = Observation("import")
+    offset = F.col("msg_offset") if "msg_offset" in classified.columns else F.lit(None).cast("long")
     watched = classified.observe(
         obs,
         F.count(F.lit(1)).alias("read"),
         F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).alias("ok"),
         F.sum(F.when(F.col("status") == "empty_key", 1).otherwise(0)).alias("empty"),
-        F.sum(F.when(F.col("status").isin(*INVALID_REASONS), 1).otherwise(0)).alias("invalid"),
+        F.sum(F.when(is_invalid(), 1).otherwise(0)).alias("invalid"),
+        F.min(offset).alias("first"),
+        F.max(offset).alias("last"),
     )
     if target.on_error == "fail":
         watched = _fail_on_invalid(watched)
@@ -122,13 +131,14 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
         # Only quarantined deliveries need their raw payload: keep the
         # persisted decode small.
         watched = watched.withColumn(
-            "payload", F.when(F.col("status").isin(*INVALID_REASONS), F.col("payload")))
+            "payload", F.when(is_invalid(), F.col("payload")))
     cached = watched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamp = F.lit(int(target.run_id)).cast("long").alias("run_id")
         landed = cached.where(F.col("status") == "ok").select(
             *[F.col(f.name) for f in layout.fields], *(extra_columns or []), stamp
         )
+        target.rows_schema = landed.schema
         rows = landed
         if target.one_file_per_partition and target.partition_by:
             # An explicit partition count keeps adaptive execution from
@@ -142,10 +152,11 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
         _writer(rows, target, ["run_id", *target.partition_by]).save(target.rows_path)
         if target.partition_by:
             summary = landed.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
+            target.summary_schema = summary.schema
             (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id").parquet(target.summary_path))
         if target.on_error == "quarantine":
-            bad = cached.where(F.col("status").isin(*INVALID_REASONS)).select(
+            bad = cached.where(is_invalid()).select(
                 *[F.col(c) if c in cached.columns else F.lit(None).alias(c) for c in QUARANTINE_COLUMNS[:-1]],
                 F.col("status").alias("reason"),
                 stamp,
@@ -160,6 +171,8 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
         rows_written=int(m.get("ok") or 0),
         rows_empty_key=int(m.get("empty") or 0),
         rows_invalid=int(m.get("invalid") or 0),
+        first_offset=m.get("first"),
+        last_offset=m.get("last"),
     )
 
 
@@ -176,6 +189,8 @@ def import_messages(
 def read_rows(spark: SparkSession, target: ImportTarget, layout: Layout, run_id: int | None = None) -> DataFrame:
     """Read landed rows back under the layout (plus ``run_id`` and partition columns)."""
     reader = spark.read.option("basePath", target.rows_path)
+    if target.rows_schema is not None:
+        reader = reader.schema(target.rows_schema)
     if target.fmt == "avro":
         df = reader.format(avro_format(spark)).load(target.rows_path)
     else:
@@ -186,6 +201,12 @@ def read_rows(spark: SparkSession, target: ImportTarget, layout: Layout, run_id:
                      *[c for c in df.columns if c not in layout.names])
 
 
+def read_summary(spark: SparkSession, target: ImportTarget) -> DataFrame:
+    """Rows landed per partition value."""
+    reader = spark.read if target.summary_schema is None else spark.read.schema(target.summary_schema)
+    return reader.parquet(target.summary_path)
+
+
 def read_quarantine(spark: SparkSession, target: ImportTarget) -> DataFrame:
     return spark.read.option("basePath", target.quarantine_path).parquet(target.quarantine_path)
 

@@ -10,13 +10,14 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layouts import CARD_LAYOUT, CARD_REQUIRED_LAYOUT, SCORE_LAYOUT, Layout
 from quayside.operators import ordered
 from quayside.operators.conform import conform
-from quayside.operators.decode import classify
+from quayside.operators.decode import classify, spread_for_decoding
 from quayside.plans import inbound as I
 from quayside.plans.outbound_jobs import layout_of
 from quayside.session import table_path, work_dir
@@ -31,14 +32,19 @@ def queue_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "queue_messages"))
 
 
+def queue_to_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The queue table spread over all cores, for jobs that decode payloads."""
+    return spread_for_decoding(queue_messages(spark, tables_dir))
+
+
 def card_deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Layout]:
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    return I.queue_deliveries(queue_messages(spark, tables_dir), CARD_QUEUE), layout
+    return I.queue_deliveries(queue_to_decode(spark, tables_dir), CARD_QUEUE), layout
 
 
 def _import(spark: SparkSession, tables_dir: str, name: str, layout_name: str = CARD_LAYOUT, **target_args):
     layout = layout_of(spark, tables_dir, layout_name)
-    msgs = I.queue_deliveries(queue_messages(spark, tables_dir), CARD_QUEUE)
+    msgs = I.queue_deliveries(queue_to_decode(spark, tables_dir), CARD_QUEUE)
     target = I.ImportTarget(work_dir(spark, name), run_id=1, **target_args)
     counts = I.import_messages(msgs, layout, target, KEY_FIELD)
     return target, layout, counts
@@ -74,13 +80,13 @@ def import_required_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every delivery of every queue under the card import's rules."""
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    return classify(queue_messages(spark, tables_dir), layout, KEY_FIELD).select("msg_offset", "queue_name", "status")
+    return classify(queue_to_decode(spark, tables_dir), layout, KEY_FIELD).select("msg_offset", "queue_name", "status")
 
 
 def message_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery counts per queue and status (UTC day of the send time)."""
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    cl = classify(queue_messages(spark, tables_dir).select("queue_name", "sent_at", "payload"), layout, KEY_FIELD)
+    cl = classify(queue_to_decode(spark, tables_dir).select("queue_name", "sent_at", "payload"), layout, KEY_FIELD)
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("sent_at")) / 86400).cast("int"))  # UTC day
     return cl.groupBy("queue_name", day.alias("day"), "status").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -92,7 +98,7 @@ def top_cards_by_messages(spark: SparkSession, tables_dir: str, top: int = 20) -
     cold one; the top-k is a distributed take.
     """
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    cl = classify(queue_messages(spark, tables_dir).select("payload"), layout, KEY_FIELD)
+    cl = classify(queue_to_decode(spark, tables_dir).select("payload"), layout, KEY_FIELD)
     per_card = cl.where(F.col("status") == "ok").groupBy(F.col(KEY_FIELD).alias("hpan")).agg(
         F.count(F.lit(1)).alias("deliveries"))
     # The total is observed during the same pass that takes the top k.
@@ -147,7 +153,7 @@ def import_windowed_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _window_summary(spark: SparkSession, target: I.ImportTarget, length: str) -> DataFrame:
     """Rows landed per window, from the import's summary table."""
-    summary = spark.read.parquet(target.summary_path)
+    summary = I.read_summary(spark, target)
     start = F.timestamp_seconds(F.col("window_start").cast("long"))
     return summary.groupBy(start.alias("window_start")).agg(F.sum("rows").cast("long").alias("rows")).select(
         "window_start", (F.col("window_start") + F.expr(f"INTERVAL {length}")).alias("window_end"), "rows"
@@ -171,7 +177,7 @@ def import_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = I.ImportTarget(work_dir(spark, "import_by_destination"), run_id=1, partition_by=["destination"])
     I.land(classify(msgs, layout, KEY_FIELD), layout, target,
            extra_columns=[F.col("SWITCH_DATE").alias("destination")])
-    summary = spark.read.parquet(target.summary_path)
+    summary = I.read_summary(spark, target)
     return summary.groupBy(F.col("destination").cast("int").alias("switch_date")).agg(
         F.sum("rows").cast("long").alias("rows"))
 
@@ -179,7 +185,7 @@ def import_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_raw_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card queue payloads landed verbatim in the score layout's one field."""
     layout = layout_of(spark, tables_dir, SCORE_LAYOUT)
-    msgs = I.queue_deliveries(queue_messages(spark, tables_dir), CARD_QUEUE)
+    msgs = I.queue_deliveries(queue_to_decode(spark, tables_dir), CARD_QUEUE)
     target = I.ImportTarget(work_dir(spark, "import_raw_payload"), run_id=1)
     I.land(I.raw_payload_rows(msgs, layout.fields[0].name), layout, target)
     return I.read_rows(spark, target, layout).drop("run_id")
@@ -194,6 +200,10 @@ def import_capped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_log(spark)
 
 
+RUN_LOG = ("run_seq int, first_offset bigint, last_offset bigint, messages_read bigint, rows_written bigint, "
+           "rows_empty_key bigint, rows_invalid bigint")
+
+
 class CappedImport:
     """Repeated capped imports that resume after the highest offset read.
 
@@ -219,7 +229,9 @@ class CappedImport:
     def _committed(self, spark: SparkSession):
         try:
             last = spark.read.parquet(self.log_path).agg(F.max("run_seq"), F.max("last_offset")).first()
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0, None
         return (last[0] or 0), last[1]
 
@@ -227,6 +239,8 @@ class CappedImport:
         spark = messages.sparkSession
         done_runs, after = self._committed(spark)
         pending = messages if after is None else messages.where(F.col("msg_offset") > F.lit(after))
+        if done_runs and pending.isEmpty():
+            return
         indexed = ordered.global_index(pending, "msg_offset", out_col="arrival")
         planned = indexed.withColumn("run_seq", (F.floor(F.col("arrival") / self.cap) + 1 + done_runs).cast("int"))
         cl = classify(planned, self.layout, self.key_field).persist(StorageLevel.MEMORY_AND_DISK)
@@ -252,11 +266,20 @@ class CappedImport:
             cl.unpersist()
 
     def run_log(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.log_path).select(
+        return spark.read.schema(RUN_LOG).parquet(self.log_path).select(
             F.col("run_seq").cast("int"), "first_offset", "last_offset", "messages_read", "rows_written",
             "rows_empty_key", "rows_invalid")
 
 
+def run_import_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All valid import launches in launch order, each taking the next messages of the card queue."""
+    from quayside.plans import launches as L
+
+    launches, registry = (spark.read.parquet(table_path(tables_dir, t)) for t in ("job_launches", "schema_fields"))
+    queue = I.queue_deliveries(queue_messages(spark, tables_dir), CARD_QUEUE)
+    return L.run_import_launches(spark, launches, registry, work_dir(spark, "run_import_launches"), queue)
+
+
 def conform_required_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed card transactions narrowed to the strict required layout; failing rows are quarantined."""
     wide = layout_of(spark, tables_dir, CARD_LAYOUT)
@@ -292,7 +315,7 @@ XML_FIELDS = ["TRANS_TYPE", "HPAN", "UTRNNO", "UDATE", "TIME", "RESP", "RESPCODE
 
 
 def xml_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "xml_messages"))
+    return spread_for_decoding(spark.read.parquet(table_path(tables_dir, "xml_messages")))
 
 
 def xml_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,8 +340,7 @@ def import_xml_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = I.ImportTarget(work_dir(spark, "import_xml_messages"), run_id=1)
     I.land(classify_xml(xml_messages(spark, tables_dir), layout, KEY_FIELD), layout, target,
            extra_columns=[F.col("msg_offset")])
-    rows = spark.read.option("basePath", target.rows_path).parquet(target.rows_path)
-    return rows.select("msg_offset", *[F.col(n).cast(layout.field(n).spark_type).alias(n) for n in XML_FIELDS])
+    return I.read_rows(spark, target, layout).select("msg_offset", *XML_FIELDS)
 
 
 def validate_launch_options(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from quayside.session import table_path, work_dir
 from quayside.streaming import imports as S
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over a Parquet table, whether stored as one file or as a folder of files."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 64) -> DataFrame:
+    """A stream over a Parquet table, stored as one file or as a folder; a micro-batch takes so many files at most."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    return S.message_stream(spark, path[:-1] + "[" + path[-1] + "]", schema, max_files_per_trigger)
+    return S.message_stream(spark, path[:-1] + "[" + path[-1] + "]", schema, files_per_trigger)
 
 
 def _card_import(spark: SparkSession, tables_dir: str, name: str, require_time: bool = False):
@@ -36,7 +36,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid deliveries of the streamed card import, with offset and reason."""
     imp, stream = _card_import(spark, tables_dir, "stream_quarantine")
     imp.run_available(stream)
-    return spark.read.parquet(imp.quarantine_path).select("msg_offset", "message_id", "sent_at", "payload", "reason")
+    return imp.read(spark, "quarantine").select("msg_offset", "message_id", "sent_at", "payload", "reason")
 
 
 def processing_time_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,15 +47,15 @@ def processing_time_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     imp, stream = _card_import(spark, tables_dir, "processing_time_panes")
     imp.run_available(stream)
-    return spark.read.parquet(imp.panes_path).select(
+    return imp.read(spark, "panes").select(
         "batch_id", "messages_read", "rows_written", "rows_empty_key", "rows_invalid", "first_offset", "last_offset")
 
 
 def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60.0) -> DataFrame:
     """The streamed card import run for a fixed wall-clock time per run, resumed until drained.
 
-    One row per run with the panes it committed; a pane cut short by the stop
-    is redone by the next run.
+    One row per run with the panes it committed; the pane at work when the
+    time is up is the run's last.
     """
     imp, stream = _card_import(spark, tables_dir, "import_time_capped")
     seen: set[int] = set()
@@ -64,17 +64,12 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
     while True:
         run += 1
         drained = imp.run_for(stream, seconds)
-        try:
-            panes = spark.read.parquet(imp.panes_path).select("batch_id", "messages_read", "rows_written").collect()
-        except Exception:
-            panes = []
+        panes = imp.read(spark, "panes").select("batch_id", "messages_read", "rows_written").collect()
         new = [p for p in panes if p["batch_id"] not in seen]
         seen.update(p["batch_id"] for p in new)
         runs.append((run, len(new), sum(p["messages_read"] for p in new), sum(p["rows_written"] for p in new)))
         if drained:
             break
-        if not new:
-            seconds *= 2  # a run too short to commit one pane would never make progress
     return spark.createDataFrame(runs, "run_seq int, panes bigint, messages_read bigint, rows_written bigint")
 
 
@@ -91,16 +86,23 @@ def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     imp = S.StreamImport(layout, work_dir(spark, "drop_late_messages"), run_id=1, key_field=KEY_FIELD,
                          drop_late=True, keep_columns=("msg_offset", "sent_at"))
     imp.run_available(stream)
-    return spark.read.parquet(imp.rows_path).select("msg_offset", "sent_at")
+    return imp.read(spark, "rows").select("msg_offset", "sent_at")
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first delivery of every broker message id, all queues, kept in streaming state."""
+    """The delivery with the lowest offset of every broker message id, all queues.
+
+    The stream keeps one offset per id in its state; payloads are joined back
+    from the table.
+    """
     out = work_dir(spark, "dedupe_redelivered_messages")
-    firsts = S.first_deliveries(table_stream(spark, tables_dir, "queue_messages"))
-    (firsts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
-     .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(f"{out}/rows").select("message_id", "msg_offset", "queue_name", "sent_at", "payload")
+    result = S.lowest_offsets(table_stream(spark, tables_dir, "queue_messages"))
+    S.run_to_changelog(result, f"{out}/changes", f"{out}/_checkpoint")
+    firsts = S.latest_versions(spark, f"{out}/changes", ["message_id"], result.schema)
+    queue = spark.read.parquet(table_path(tables_dir, "queue_messages"))
+    same = queue["message_id"].eqNullSafe(firsts["message_id"]) & (queue["msg_offset"] == firsts["msg_offset"])
+    return queue.join(firsts, same, "left_semi").select(
+        "message_id", "msg_offset", "queue_name", "sent_at", "payload").dropDuplicates(["message_id"])
 
 
 def window_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +110,9 @@ def window_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     out = work_dir(spark, "window_message_counts")
     cl = classify(table_stream(spark, tables_dir, "queue_messages"), layout, KEY_FIELD)
-    S.run_to_changelog(S.window_counts(cl, "30 seconds"), f"{out}/changes", f"{out}/_checkpoint")
-    return S.latest_versions(spark, f"{out}/changes", ["queue_name", "window_start"])
+    result = S.window_counts(cl, "30 seconds")
+    S.run_to_changelog(result, f"{out}/changes", f"{out}/_checkpoint")
+    return S.latest_versions(spark, f"{out}/changes", ["queue_name", "window_start"], result.schema)
 
 
 def approx_distinct_cards_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +120,9 @@ def approx_distinct_cards_per_window(spark: SparkSession, tables_dir: str) -> Da
     layout = layout_of(spark, tables_dir, CARD_LAYOUT)
     out = work_dir(spark, "approx_distinct_cards_per_window")
     cl = classify(table_stream(spark, tables_dir, "queue_messages"), layout, KEY_FIELD)
-    S.run_to_changelog(S.distinct_cards_per_hour(cl, KEY_FIELD), f"{out}/changes", f"{out}/_checkpoint")
-    return S.latest_versions(spark, f"{out}/changes", ["window_start"])
+    result = S.distinct_cards_per_hour(cl, KEY_FIELD)
+    S.run_to_changelog(result, f"{out}/changes", f"{out}/_checkpoint")
+    return S.latest_versions(spark, f"{out}/changes", ["window_start"], result.schema)
 
 
 # Expected-result SQL (DuckDB, over the lake tables registered as views by name).

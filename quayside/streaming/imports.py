@@ -17,8 +17,7 @@ ended and never lands a row twice.
 * :func:`mark_late_in_batch` flags deliveries sent before an earlier arrival
   of the same queue (zero allowed lateness) inside ``foreachBatch`` with the
   distributed arrival-order operator, carrying each queue's greatest send
-  time across batches in a one-row-per-queue table; :func:`late_marks` does
-  the same with ``applyInPandasWithState`` for moderate trigger sizes.
+  time across batches in a one-row-per-queue table.
 * :func:`window_counts` and :func:`distinct_cards_per_hour` are streaming
   aggregations over send-time windows (the latter keeps a HyperLogLog sketch
   per window); late rows still count, so they run without a watermark, in
@@ -33,13 +32,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.layouts import Layout
-from quayside.operators.decode import INVALID_REASONS, classify
+from quayside.operators.decode import classify, is_invalid
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -103,7 +103,7 @@ class StreamImport:
         if self.drop_late:
             status = F.when((status == "ok") & F.col("late"), F.lit("late")).otherwise(status)
         cl = cl.withColumn("status", status)
-        cl = cl.withColumn("payload", F.when(F.col("status").isin(*INVALID_REASONS), F.col("payload")))
+        cl = cl.withColumn("payload", F.when(is_invalid(), F.col("payload")))
         cl = cl.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stamp = [F.lit(self.run_id).cast("long").alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")]
@@ -111,7 +111,7 @@ class StreamImport:
                 *[F.col(f.name) for f in self.layout.fields], *self.keep_columns, *stamp)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.rows_path))
-            bad = cl.where(F.col("status").isin(*INVALID_REASONS)).select(
+            bad = cl.where(is_invalid()).select(
                 "msg_offset", "message_id", "sent_at", "payload", F.col("status").alias("reason"), *stamp)
             (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.quarantine_path))
@@ -119,7 +119,7 @@ class StreamImport:
                 F.count(F.lit(1)).alias("messages_read"),
                 F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("long").alias("rows_written"),
                 F.sum(F.when(F.col("status") == "empty_key", 1).otherwise(0)).cast("long").alias("rows_empty_key"),
-                F.sum(F.when(F.col("status").isin(*INVALID_REASONS), 1).otherwise(0)).cast("long").alias("rows_invalid"),
+                F.sum(F.when(is_invalid(), 1).otherwise(0)).cast("long").alias("rows_invalid"),
                 F.sum(F.when(F.col("status") == "late", 1).otherwise(0)).cast("long").alias("rows_late"),
                 F.min("msg_offset").alias("first_offset"),
                 F.max("msg_offset").alias("last_offset"),
@@ -143,18 +143,35 @@ class StreamImport:
         """Process everything available now, then stop."""
         self.start(stream, {"availableNow": True}).awaitTermination()
 
-    def run_for(self, stream: DataFrame, seconds: float, interval: str = "1 second") -> bool:
-        """Run for at most ``seconds`` of wall-clock time; True when the stream was drained.
+    def run_for(self, stream: DataFrame, seconds: float) -> bool:
+        """Run for ``seconds`` of wall-clock time; True when the stream was drained.
 
-        A micro-batch cut short by the stop is not committed and is redone by
-        the next run from the checkpoint.
+        When the time is up, the micro-batch at work is still committed, so
+        every run makes progress and ends within one micro-batch of its limit.
         """
         q = self.start(stream, {"availableNow": True})
         finished = q.awaitTermination(seconds)
+        done = len(q.recentProgress)
+        while not finished and len(q.recentProgress) == done:
+            finished = q.awaitTermination(0.05)
         if not finished:
             q.stop()
         return bool(finished)
 
+    def read(self, spark: SparkSession, part: str) -> DataFrame:
+        """``rows``, ``quarantine`` or ``panes`` as written so far; no rows if there is nothing yet."""
+        stamp = "run_id bigint, batch_id bigint"
+        schemas = {
+            "quarantine": f"msg_offset bigint, message_id string, sent_at timestamp, payload string, reason string, {stamp}",
+            "panes": "messages_read bigint, rows_written bigint, rows_empty_key bigint, rows_invalid bigint, "
+                     f"rows_late bigint, first_offset bigint, last_offset bigint, {stamp}",
+        }
+        if part != "rows":
+            return spark.read.schema(schemas[part]).parquet(f"{self.out_dir}/{part}")
+        kept = {"msg_offset": "bigint", "sent_at": "timestamp"}
+        extra = "".join(f", {c} {kept.get(c, 'string')}" for c in self.keep_columns)
+        return spark.read.schema(f"{self.layout.ddl}{extra}, {stamp}").parquet(self.rows_path)
+
 
 # Pandas state functions; each receives one group's rows of one micro-batch.
 
@@ -221,42 +238,13 @@ def first_deliveries(stream: DataFrame, forget_after_seconds: int | None = None)
     )
 
 
-LATE_SCHEMA = "queue_name string, msg_offset bigint, message_id string, sent_at timestamp, payload string, late boolean"
-
+def lowest_offsets(stream: DataFrame) -> DataFrame:
+    """The lowest offset of each message id so far, as a streaming aggregation (see :func:`run_to_changelog`).
 
-def _late_marks(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if not len(pdf):
-        return
-    pdf = pdf.sort_values("msg_offset", kind="stable").reset_index(drop=True)
-    times = pd.to_datetime(pdf["sent_at"], utc=True)
-    # Greatest send time among strictly earlier deliveries of this micro-batch.
-    before = times.cummax().ffill().shift(1)
-    if state.exists:
-        carried = pd.Timestamp(state.get[0])
-        carried = carried.tz_localize("UTC") if carried.tzinfo is None else carried.tz_convert("UTC")
-        before = before.fillna(carried).where(lambda s: s >= carried, carried)
-    late = (times < before).fillna(False).astype(bool)
-    newest = pd.concat([before, times]).max()
-    if not pd.isna(newest):
-        state.update((newest.to_pydatetime(),))
-    out = pdf[["queue_name", "msg_offset", "message_id", "sent_at", "payload"]].copy()
-    out["late"] = late.values
-    yield out
-
-
-def late_marks(stream: DataFrame) -> DataFrame:
-    """Flag each delivery sent before the greatest send time of earlier deliveries of its queue.
-
-    Decided per message (zero allowed lateness; equal times are on time), with
-    the queue's greatest send time so far in checkpointed state. Within a
-    micro-batch a queue's deliveries are ordered by offset in one group, so a
-    group is bounded by the trigger size, not by the stream.
+    Unlike :func:`first_deliveries`, which settles an id when it is first seen,
+    it also takes files that arrive out of order.
     """
-    cols = stream.select("queue_name", "msg_offset", "message_id", "sent_at", "payload")
-    return cols.groupBy("queue_name").applyInPandasWithState(
-        _late_marks, LATE_SCHEMA, "max_sent timestamp", "append", GroupStateTimeout.NoTimeout
-    )
+    return stream.groupBy("message_id").agg(F.min("msg_offset").alias("msg_offset"))
 
 
 def carried_max(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
@@ -271,11 +259,14 @@ def carried_max(spark: SparkSession, state_path: str, batch_id: int) -> DataFram
     schema = "queue_name string, max_sent timestamp"
     try:
         return spark.read.schema(schema).parquet(f"{state_path}/batch={batch_id - 1}")
-    except Exception:
-        pass
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
     try:
         state = spark.read.parquet(state_path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     last = state.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     if last is None:
@@ -313,7 +304,7 @@ def window_counts(classified: DataFrame, duration: str = "30 seconds") -> DataFr
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("long").alias("rows_written"),
         F.sum(F.when(F.col("status") == "empty_key", 1).otherwise(0)).cast("long").alias("rows_empty_key"),
-        F.sum(F.when(F.col("status").isin(*INVALID_REASONS), 1).otherwise(0)).cast("long").alias("rows_invalid"),
+        F.sum(F.when(is_invalid(), 1).otherwise(0)).cast("long").alias("rows_invalid"),
     )
 
 
@@ -335,17 +326,6 @@ def distinct_cards_per_hour(classified: DataFrame, key_field: str = "HPAN", lg_c
     )
 
 
-def run_to_table(result: DataFrame, out_path: str, checkpoint: str, mode: str = "complete") -> None:
-    """Run a streaming result over all available input; the table holds the final result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = "overwrite" if mode == "complete" else "append"
-        batch.write.mode(target).parquet(out_path)
-
-    (result.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
-
-
 def run_to_changelog(result: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Run a streaming aggregation in update mode into an append-only changelog.
 
@@ -366,9 +346,9 @@ def run_to_changelog(result: DataFrame, out_path: str, checkpoint: str, trigger:
     return q
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest version of every group in a changelog written by :func:`run_to_changelog`."""
-    log = spark.read.parquet(path)
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The newest version of every group in a changelog that :func:`run_to_changelog` wrote of a result with ``schema``."""
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
