@@ -40,6 +40,7 @@ from quayside.session import table_path
 COORDINATES = 40
 MATCHES = 21
 LONG_LIST = 16
+FILTER_BITS = 1 << 26
 
 
 def _distinct_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -97,18 +98,38 @@ def posting_lists(members: DataFrame) -> DataFrame:
         "rare.list", "node", "weight")
 
 
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits (8 MB, however many nodes) with the bit of every node's hash set."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    parts = nodes.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit")).repartition(
+        "part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    bitmap = np.zeros((FILTER_BITS // (8 * 4096), 4096), dtype=np.uint8)
+    for row in parts:
+        bitmap[row.part - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bitmap.ravel()
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles) of the documents in ``wanted`` (column ``node``): sorted hashes of all distinct shingles."""
+    """(node, shingles) of the documents in ``wanted`` (column ``node``): sorted hashes of all distinct shingles.
+
+    Most documents are in no candidate pair. A bitmap of the wanted ones keeps
+    them out of the shuffle; the join afterwards is exact.
+    """
+    bitmap = docs.sparkSession.sparkContext.broadcast(node_filter(wanted))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bits = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bitmap.value[bits >> 3] >> (bits & 7) & 1).astype(bool)))
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 own = [x.tobytes() for x in _distinct_shingles(part.column(1), shingle_words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.binary())], ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted.distinct(), "node")
-    return texts.dropDuplicates(["node"]).mapInArrow(scan, "node long, shingles binary")
+    node = F.col("doc_id").cast("long")
+    sets = docs.select(node.alias("node"), "text", F.pmod(F.xxhash64(node), F.lit(FILTER_BITS)).alias("bit")).mapInArrow(
+        scan, "node long, shingles binary")
+    return sets.join(wanted.distinct(), "node").dropDuplicates(["node"])
 
 
 def _linked(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
