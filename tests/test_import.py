@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.layouts import read_layouts
-from quayside.operators.decode import classify, payload_status
+from quayside.operators.decode import classify
 from quayside.plans import inbound as I
 from quayside.plans import inbound_jobs as J
 from quayside.session import work_dir
+from tests.statuses import expected_status
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +85,8 @@ def brute_force_import(tables_dir, layout, queue="CARD.TRANS.IN"):
     import pandas as pd
 
     q = pd.read_parquet(f"{tables_dir}/queue_messages.parquet")
-    types = {f.name: f.type for f in layout.fields}
-    req = tuple(f.name for f in layout.fields if not f.nullable)
     q = q[q.queue_name == queue]
-    return [(r.msg_offset, payload_status(r.payload, types, req, "HPAN"), r.payload) for r in q.itertuples()]
+    return [(r.msg_offset, expected_status(r.payload, layout), r.payload) for r in q.itertuples()]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -124,8 +123,7 @@ def test_top_cards(spark, sf001, wide):
     import pandas as pd
 
     q = pd.read_parquet(f"{sf001}/queue_messages.parquet")
-    types = {f.name: f.type for f in wide.fields}
-    ok = [json.loads(p)["HPAN"] for p in q.payload if payload_status(p, types, (), "HPAN") == "ok"]
+    ok = [json.loads(p)["HPAN"] for p in q.payload if expected_status(p, wide) == "ok"]
     counts = collections.Counter(ok)
     leaders = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     rows = J.top_cards_by_messages(spark, sf001).orderBy("rank").collect()
@@ -133,19 +131,42 @@ def test_top_cards(spark, sf001, wide):
     assert rows[0].share == pytest.approx(leaders[0][1] / len(ok))
 
 
-def test_windowed_import(spark, sf001, wide):
+@pytest.mark.parametrize("job, folder, seconds", [
+    (J.import_windowed_parquet, "sf001", 900), (J.import_avro_windowed, "odd", 30)])
+def test_windowed_import(spark, request, wide, job, folder, seconds):
     import pandas as pd
 
-    q = pd.read_parquet(f"{sf001}/queue_messages.parquet")
+    tables = request.getfixturevalue(folder)
+    q = pd.read_parquet(f"{tables}/queue_messages.parquet")
     q = q[q.queue_name == "CARD.TRANS.IN"]
-    types = {f.name: f.type for f in wide.fields}
-    ok = pd.Series([payload_status(p, types, (), "HPAN") == "ok" for p in q.payload], index=q.index)
+    ok = pd.Series([expected_status(p, wide) == "ok" for p in q.payload], index=q.index)
     keep = q[ok & q.sent_at.notna()]
-    expected = collections.Counter(keep.sent_at.dt.floor("15min").dt.tz_convert("UTC").dt.tz_localize(None))
-    rows = J.import_windowed_parquet(spark, sf001).collect()
+    expected = collections.Counter(keep.sent_at.dt.floor(f"{seconds}s").dt.tz_convert("UTC").dt.tz_localize(None))
+    rows = job(spark, tables).collect()
     got = {pd.Timestamp(r.window_start): r.rows for r in rows}
     assert got == dict(expected)
-    assert all((pd.Timestamp(r.window_end) - pd.Timestamp(r.window_start)).seconds == 900 for r in rows)
+    assert all((pd.Timestamp(r.window_end) - pd.Timestamp(r.window_start)).seconds == seconds for r in rows)
+
+
+def test_every_window_is_one_avro_file(spark, wide):
+    import datetime as dt
+    import pathlib
+
+    # invented deliveries: one a second over three windows, spread over eight tasks
+    df = spark.createDataFrame(
+        [(i, f"m{i}", dt.datetime(2026, 3, 2) + dt.timedelta(seconds=i), f'{{"HPAN":"k{i}"}}') for i in range(90)],
+        "msg_offset bigint, message_id string, sent_at timestamp, payload string",
+    ).repartition(8)
+    target = I.ImportTarget(work_dir(spark, "avro-windows"), run_id=1, fmt="avro", partition_by=["w"], one_file_per_partition=True)
+    I.land(I.require_time(classify(df, wide)), wide, target,
+           extra_columns=[F.unix_seconds(I.window_start("sent_at", "30 seconds")).alias("w")])
+    files = list(pathlib.Path(target.rows_path.removeprefix("file:")).glob("run_id=1/w=*/*.avro"))
+    assert len(files) == len({f.parent for f in files}) == 3
+    assert all(f.read_bytes().startswith(b"Obj\x01") for f in files)
+    windows = collections.defaultdict(set)
+    for r in I.read_rows(spark, target, wide).collect():
+        windows[r.w].add(r.HPAN)
+    assert [windows[w] for w in sorted(windows)] == [{f"k{i}" for i in range(at, at + 30)} for at in (0, 30, 60)]
 
 
 def test_by_destination_sums_to_import(spark, sf001):
