@@ -18,7 +18,7 @@ from quayside.llm.line_dedup import without_repeated_lines
 from quayside.llm.near_duplicates import near_duplicate_classes
 from quayside.llm.pieces import read_vocabulary, with_pieces
 from quayside.llm.tables import saved
-from quayside.llm.toxicity import fit_toxicity, with_toxicity
+from quayside.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
 from quayside.session import table_path
 
 TOXIC_FROM = 0.3
@@ -27,7 +27,7 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below ``TOXIC_FROM``; the model learns from the labelled ones."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels))
     return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
 
 

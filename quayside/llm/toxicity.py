@@ -94,6 +94,16 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-
     return tuple(curve.tolist())
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(text, toxic) of up to ``rows`` labelled documents, chosen by a hash of the id.
+
+    Only ids are shuffled. The chosen ones, at most ``rows``, are sent to the tasks that read the texts.
+    """
+    chosen = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn lexicon weights and the score's curve from (text, toxic) rows.
 
@@ -144,7 +154,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(docs.where(~held_out), labels))
     return with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
