@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quayside.llm import language_model
 from quayside.llm.decontamination import benchmark_overlaps
 from quayside.llm.language_model import scored
 from quayside.llm.quality_rules import with_host_verdicts, with_measures
@@ -63,6 +64,18 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert held.model > 0.7 * held.base
 
 
+def test_scores_do_not_depend_on_the_block_size(spark, monkeypatch):
+    chance = random.Random(5)
+    docs = documents(spark, [" ".join(chance.choice(["ba", "no", "tikaru", f"x{chance.randrange(99)}"]) for _ in range(30)) for _ in range(120)])
+
+    def scores():
+        return [r.score for r in scored(docs, F.col("doc_id") % 5 != 0).orderBy("doc_id").collect()]
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(whole, scores(), strict=True))
+
+
 def test_measures(spark):
     text = "a b c d e x a b c d e\nline\n line\nline\n\n| # é"
     row = with_measures(documents(spark, [text, None])).orderBy("doc_id").collect()
