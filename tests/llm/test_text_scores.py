@@ -64,6 +64,16 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert held.model > 0.7 * held.base
 
 
+def test_word_order_counts(spark):
+    # Words with equal ends, so that only whole words tell what follows.
+    names = [f"{c}{d}areka" for c in "bdfgk" for d in "aeiou"]
+    texts = [" ".join((names * 3)[i % 25:i % 25 + 40]) for i in range(100)]
+    mixed_up = texts[0].split()
+    random.Random(8).shuffle(mixed_up)
+    rows = {r.doc_id: r.score for r in scored(documents(spark, [*texts, texts[0], " ".join(mixed_up)]), F.col("doc_id") < 100).collect()}
+    assert rows[100] > 0.5 * rows[101]
+
+
 def test_scores_do_not_depend_on_the_block_size(spark, monkeypatch):
     chance = random.Random(5)
     docs = documents(spark, [" ".join(chance.choice(["ba", "no", "tikaru", f"x{chance.randrange(99)}"]) for _ in range(30)) for _ in range(120)])
