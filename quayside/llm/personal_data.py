@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.sequence_models import SemiMarkov
-from quayside.llm.spans import Span, by_rule, count_of, listed, with_spans
+from quayside.llm.spans import Span, by_rule, count_of, listed, training_texts, with_spans
 from quayside.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -90,10 +90,9 @@ def _regions(text: str) -> list[tuple[int, int]]:
 
 
 def fit_personal_data_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> SemiMarkov | None:
-    """Learn from up to ``texts`` texts with a digit or ``@``, chosen by a hash; None if the rules find nothing."""
+    """Learn from up to ``texts`` different texts, half of them with data by rule; None if the rules find nothing."""
     sequences, found = [], 0
-    sample = docs.select("text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text")).limit(texts)
-    for (text,) in sample.toLocalIterator():
+    for text in training_texts(docs, rule_spans, "[0-9@]", texts):
         known = rule_spans(text)
         for begin, end in _regions(text):
             places, spans = _candidates(text, begin, end)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.sequence_models import LinearChain
-from quayside.llm.spans import Span, by_rule, count_of, listed, with_spans
+from quayside.llm.spans import Span, by_rule, count_of, listed, training_texts, with_spans
 from quayside.session import table_path
 
 KINDS = ("assign", "access", "hex", "other")
@@ -81,11 +81,10 @@ def _tags(places: list[tuple[int, int]], values: list[tuple[int, int]]) -> list[
 
 
 def fit_secret_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LinearChain | None:
-    """Learn from up to ``texts`` texts with a digit, chosen by a hash; None if the rules find nothing in them."""
+    """Learn from up to ``texts`` different texts, half of them with secrets by rule; None if the rules find nothing."""
     chance = random.Random(7)
     sequences, secrets = [], 0
-    sample = docs.select("text").where(F.col("text").rlike("[0-9]{2}")).orderBy(F.xxhash64("text")).limit(texts)
-    for (text,) in sample.toLocalIterator():
+    for text in training_texts(docs, rule_spans, "[0-9]{2}", texts):
         values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
         values += [s[1:3] for s in rule_spans(text) if s[0] != "assign"]
         for begin, end in _windows(text):

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import saved
+
 SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 
 Span = tuple[str, int, int, bool]
@@ -42,3 +44,24 @@ def listed(spans: Column | str) -> Column:
 
 def by_rule(spans: str) -> Column:
     return F.filter(spans, lambda s: s["by_rule"])
+
+
+def training_texts(docs: DataFrame, rules: Callable[[str], list[Span]], others: str, texts: int) -> Iterator[str]:
+    """Up to ``texts`` different texts: half of them with spans by ``rules``, the rest without, matching ``others``.
+
+    If one kind is rare, the other fills its place. All texts are searched;
+    each kind is chosen by a hash, so equal texts count once.
+    """
+
+    @F.pandas_udf("boolean")
+    def found(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: bool(rules(t))).astype(bool)
+
+    key = F.xxhash64("text")
+    keys = saved(docs.where("text is not null").select(key.alias("key"), found("text").alias("found"), F.col("text").rlike(others).alias("other")).distinct(),
+                 "text-keys")
+    with_span, without = ([r.key for r in keys.where(kind).orderBy("key").limit(texts).collect()] for kind in ("found", "other and not found"))
+    with_span = with_span[:max(texts // 2, texts - len(without))]
+    chosen = with_span + without[:texts - len(with_span)]
+    rows = docs.select("text", key.alias("key")).where(F.col("key").isin(chosen)).groupBy("key").agg(F.min("text").alias("text"))
+    return (r.text for r in rows.orderBy("key").toLocalIterator())
