@@ -4,9 +4,9 @@ The field tags tokens as begin of a secret, inside or outside, from their shape,
 the words around them and what kind of file the text looks like. It learns from
 the secrets that the rules find in a sample of texts, each also with a made-up
 value and another name, so that it knows a secret by more than the rules'
-formats. Only tokens that mix digits with letters, or are long numbers, can be
-secrets; elsewhere every tag is "outside", so the chain is decoded in the
-windows around such tokens.
+formats. Only long tokens with a digit, and values given to a name like that of
+a secret, can be secrets; elsewhere every tag is "outside", so the chain is
+decoded in the windows around these.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*[0-9][A-Za-z0-9+/_=-]*")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+=*|[^\sA-Za-z0-9]")
 _NAME = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private", re.IGNORECASE)
+_NAMED = re.compile(
+    r"""(?<![A-Za-z])(?:(?:api|private|access|user|db)[_-]?)?"""
+    r"""(?:pass(?:word|phrase|code|wd|key)?|pwd|secret|token|key|auth|credential|bearer|private)s?(?:[_-][A-Za-z0-9]{1,20})?"""
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{8,})""", re.IGNORECASE | re.ASCII)
 
-SHORTEST, BEFORE, AFTER = 12, 40, 12
+SHORTEST, LONG, BEFORE, AFTER = 8, 12, 40, 12
 TRAINING_TEXTS = 2_000
 
 
@@ -44,13 +48,13 @@ def rule_spans(text: str) -> list[Span]:
 def _windows(text: str) -> list[tuple[int, int]]:
     """Parts of the text around tokens that could be secrets; parts that touch are one."""
     windows: list[tuple[int, int]] = []
-    for m in _CANDIDATE.finditer(text):
-        if m.end() - m.start() >= SHORTEST:
-            begin, end = max(0, m.start() - BEFORE), min(len(text), m.end() + AFTER)
-            if windows and begin <= windows[-1][1]:
-                windows[-1] = windows[-1][0], end
-            else:
-                windows.append((begin, end))
+    found = [m.span() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= LONG]
+    for a, b in sorted(found + [m.span(1) for m in _NAMED.finditer(text)]):
+        begin, end = max(0, a - BEFORE), min(len(text), b + AFTER)
+        if windows and begin <= windows[-1][1]:
+            windows[-1] = windows[-1][0], max(end, windows[-1][1])
+        else:
+            windows.append((begin, end))
     return windows
 
 
@@ -58,6 +62,7 @@ def _tokens(text: str, begin: int, end: int) -> tuple[list[tuple[int, int]], lis
     """Places and features of the tokens in a window."""
     places = [m.span() for m in _TOKEN.finditer(text, begin, end)]
     words = [text[a:b] for a, b in places]
+    given = {m.start(1) for m in _NAMED.finditer(text, begin, end)}
     signs = sum(map(text.count, "={};"))
     file = "file:code" if 100 * signs > len(text) else "file:prose"
     features = []
@@ -65,10 +70,11 @@ def _tokens(text: str, begin: int, end: int) -> tuple[list[tuple[int, int]], lis
         kinds = (word.isdigit(), any(c.isdigit() for c in word), any(c.islower() for c in word), any(c.isupper() for c in word))
         shape = f"{min(len(word), 40) // 6}:{''.join('01'[k] for k in kinds)}"
         before = words[max(0, i - 4):i]
-        features.append(["any", f"shape:{shape}", f"long:{len(word) >= SHORTEST}:{kinds[1]}", f"spread:{len(set(word)) // 4}",
+        features.append(["any", f"shape:{shape}", f"long:{len(word) >= LONG}:{kinds[1]}", f"spread:{len(set(word)) // 4}",
                          f"before:{before[-1] if before and not before[-1].isalnum() else 'word'}",
                          f"after:{words[i + 1] if i + 1 < len(words) and not words[i + 1].isalnum() else 'word'}",
-                         f"named:{any(map(_NAME.search, before))}:{len(word) >= SHORTEST}", file])
+                         f"named:{any(map(_NAME.search, before))}:{len(word) >= SHORTEST}",
+                         f"given:{places[i][0] in given}", file])
     return places, features
 
 
@@ -97,8 +103,9 @@ def fit_secret_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LinearChai
                 secrets += 1
                 # The same place with a made-up value and name.
                 a, b = next(p for p, t in zip(places, tags, strict=True) if t)
-                value = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(16, 44)))
-                name = chance.choice(["auth", "credential", "private_key", "pwd", "bearer"])
+                signs = chance.choice([string.ascii_letters + string.digits, string.ascii_lowercase + "-"])
+                value = "".join(chance.choices(signs, k=chance.randint(SHORTEST, 44)))
+                name = chance.choice(["auth", "credential", "private_key", "pwd", "bearer", "passphrase"])
                 head = re.sub(r"[A-Za-z_]+(?=\W*$)", name, text[begin:a])
                 other = head + value + text[b:end]
                 places, features = _tokens(other, 0, len(other))
