@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.session import work_dir
@@ -30,3 +30,21 @@ def lower_ascii(text: Column) -> Column:
 def trimmed(text: Column) -> Column:
     """Without ASCII white space at both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` with a column ``name``, each row's place in ``order``, from 0.
+
+    Tasks number ranges of the order; how many rows come before a range is
+    carried over in a table with one row for each range. Equal rows are
+    numbered in any order.
+    """
+    ranged = saved(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before, starts = 0, []
+    for own in sorted(ranged.groupBy("_range").count().collect()):
+        starts.append((own["_range"], before))
+        before += own["count"]
+    starts = rows.sparkSession.createDataFrame(starts, "_range int, _start long")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return ranged.withColumn("_place", place).join(F.broadcast(starts), "_range").select(
+        *rows.columns, (F.col("_start") + F.col("_place")).alias(name))
