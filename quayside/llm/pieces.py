@@ -39,8 +39,9 @@ CHUNK_CHARS = 20_000
 SPACE = "▁"
 # Stands for a U+2581 of the text itself; no text can hold a lone surrogate.
 OWN_SPACE = "\udc01"
+_WORD_END = re.compile("(?<=[^ ]) ")
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_MEMO_SIZE = 400_000
+_MEMO_SIZE = 100_000
 
 Matrix = dict[tuple[int, int], float]
 
@@ -219,6 +220,19 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join([vocabulary.spelled[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
+def chunk_ends(text: str, chunk_chars: int) -> list[int]:
+    """Where the chunks of a text end: after a word, or, if none ends within another chunk's length, inside one.
+
+    No piece goes over the end of a word, so there the pieces are the same as in an uncut text.
+    """
+    ends = []
+    while (at := ends[-1] if ends else 0) + chunk_chars < len(text):
+        cut = at + chunk_chars
+        word_end = _WORD_END.search(text, cut, cut + chunk_chars)
+        ends.append(word_end.start() if word_end else cut)
+    return [*ends, len(text)]
+
+
 def _long_text_pieces(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
     """(key, pieces) of the long texts in (key, text), by the parallel scan."""
     ahead = shared.value.longest
@@ -226,9 +240,10 @@ def _long_text_pieces(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
-                for at in range(0, len(text), chunk_chars):
-                    yield pd.DataFrame({"key": [key], "chunk": [at // chunk_chars], "chars": [min(chunk_chars, len(text) - at)],
-                                        "last": [at + chunk_chars >= len(text)], "part": [text[at:at + chunk_chars + ahead]]})
+                cuts = chunk_ends(text, chunk_chars)
+                for chunk, (at, end) in enumerate(zip([0, *cuts], cuts)):
+                    yield pd.DataFrame({"key": [key], "chunk": [chunk], "chars": [end - at], "last": [end == len(text)],
+                                        "part": [text[at:end + ahead]]})
 
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
@@ -260,27 +275,36 @@ def _long_text_pieces(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
             .select("key", F.flatten("parts.ids").alias("pieces")))
 
 
-def with_pieces(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def with_pieces(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, checked: bool = False) -> DataFrame:
     """``docs`` with a column ``pieces``, the ids of the best segmentation of ``text``.
 
     A null text has null pieces and an empty one has none. Equal long texts
-    are encoded once. An existing column ``pieces`` is replaced; all other
-    columns are kept.
+    are encoded once; other repeated rows each get their pieces. Of segmentations with
+    equal scores, the one with the longest last piece counts. An empty table gives an empty
+    one. With ``checked``, ``restored`` says whether decoding the pieces gives back the
+    text. Existing columns of these names are replaced; all other columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield pd.Series([None if t is None else encoder.encode(written(t)) if t else [] for t in texts], dtype=object)
+            ids = [None if t is None else encoder.encode(written(t)) if t else [] for t in texts]
+            restored = [None if not checked else t is None or decode(own, shared.value) == t for own, t in zip(ids, texts)]
+            yield pd.DataFrame({"pieces": ids, "restored": restored}, dtype=object)
 
-    names = [c for c in docs.columns if c != "pieces"]
+    added = ["pieces", "restored"] if checked else ["pieces"]
+    names = [c for c in docs.columns if c not in added]
+    row = F.struct(*names).alias("row")
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    short = docs.where(~is_long).select(*names, encode("text").alias("pieces"))
-    long = docs.where(is_long).select(*names, F.sha2("text", 256).alias("_key"))
-    ids = _long_text_pieces(long.select(F.col("_key").alias("key"), "text").dropDuplicates(["key"]), shared, chunk_chars)
-    return short.union(long.join(ids.withColumnRenamed("key", "_key"), "_key").select(*names, "pieces"))
+    short = docs.where(~is_long).select(row, encode("text").alias("found")).select("row", *[f"found.{c}" for c in added])
+    long = docs.where(is_long).select(row, F.sha2("text", 256).alias("key"))
+    ids = _long_text_pieces(docs.where(is_long).select(F.sha2("text", 256).alias("key"), "text").dropDuplicates(["key"]), shared, chunk_chars)
+    long = long.join(ids, "key").select("row", "pieces")
+    if checked:
+        long = long.withColumn("restored", decoded(F.col("pieces"), vocabulary).eqNullSafe(F.col("row.text")))
+    return short.union(long).select(*[F.col("row")[c].alias(c) for c in names], *added)
 
 
 def decoded(pieces: Column, vocabulary: Vocabulary) -> Column:
@@ -299,6 +323,4 @@ def piece_encoded_documents(spark: SparkSession, tables_dir: str, model_file: st
     """Every document's piece ids, and whether decoding them gives back its text."""
     vocabulary = read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    encoded = with_pieces(docs, vocabulary)
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          decoded(F.col("pieces"), vocabulary).eqNullSafe(F.col("text")).alias("restored"))
+    return with_pieces(docs, vocabulary, checked=True).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
