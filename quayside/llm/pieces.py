@@ -41,7 +41,7 @@ SPACE = "▁"
 OWN_SPACE = "\udc01"
 _WORD_END = re.compile("(?<=[^ ]) ")
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_MEMO_SIZE = 100_000
+_MEMO_SIZE = 250_000
 
 Matrix = dict[tuple[int, int], float]
 
@@ -217,7 +217,7 @@ def boundary_states(matrices: list[Matrix]) -> list[int]:
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     """The text that the ids stand for."""
-    return b"".join([vocabulary.spelled[i] for i in ids]).decode("utf-8", "replace")[1:]
+    return b"".join(map(vocabulary.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def chunk_ends(text: str, chunk_chars: int) -> list[int]:
