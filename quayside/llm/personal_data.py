@@ -60,7 +60,7 @@ def _emails(text: str) -> list[tuple[int, int]]:
 
 def rule_spans(text: str) -> list[Span]:
     spans = [("email", *s, True) for s in _emails(text)] if "@" in text else []
-    spans += [("ip", *m.span(), True) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    spans += [("ip", *m.span(), True) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.groups())]
     for m in _CARD.finditer(text):
         digits = _digits(m[0]) if m.end() - m.start() >= 13 else ""
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
