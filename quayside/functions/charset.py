@@ -11,7 +11,8 @@ Charset labels are case-insensitive and a NULL label means UTF-8.
 
 from __future__ import annotations
 
-import codecs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DEFAULT_CHARSET = "UTF-8"
 
@@ -26,11 +27,21 @@ def decode_strict(body: bytes | None, label: str | None) -> str | None:
     if body is None:
         return None
     try:
-        return codecs.decode(bytes(body), charset_label(label), "strict")
-    except (LookupError, UnicodeDecodeError):
+        return bytes(body).decode(charset_label(label), "strict")
+    except (LookupError, ValueError):
         return None
 
 
+def repaired_utf8(text: Column) -> Column:
+    """Text that is really UTF-8 read as ISO-8859-1, turned back into what it was.
+
+    A value changes only if all its characters lie in U+0000 to U+00FF and, taken as
+    bytes, form valid UTF-8. The work stays inside the JVM.
+    """
+    as_bytes = F.encode(F.when(~text.rlike(r"[^\x{0}-\x{FF}]"), text), "ISO-8859-1")
+    return F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), text)
+
+
 def repaired_charset(body: bytes | None, label: str | None) -> str:
     """The charset a body should be decoded with.
 

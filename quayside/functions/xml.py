@@ -25,6 +25,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Named entities for the five XML special characters; '&' must be replaced first.
 _NAMED_ENTITIES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")]
@@ -69,6 +70,65 @@ def xml_fragment(value: Column, tag: str) -> Column:
     )
 
 
+def _element(tag: Column, value: Column) -> Column:
+    """One element around an escaped value; the tag is a column, so that many fields share one expression."""
+    return (F.when(value.isNull(), F.concat(F.lit("<"), tag, F.lit(">null</"), tag, F.lit(">")))
+            .when(value == "", F.concat(F.lit("<"), tag, F.lit("/>")))
+            .otherwise(F.concat(F.lit("<"), tag, F.lit(">"), escape_xml(value), F.lit("</"), tag, F.lit(">"))))
+
+
+def xml_elements(record: Column | None, schema: T.StructType) -> Column:
+    """All fields of a record as XML elements, in schema order and to any depth.
+
+    Values are written as by :func:`xml_fragment`. An array gives one element for each
+    item (none when empty), a nested record an element around its own fields; a null
+    one of either is a null value. ``record`` None stands for the row itself.
+
+    Runs of plain fields are rendered by one expression over the array of their values,
+    so a layout of a hundred fields makes a small plan.
+    """
+    def field(name: str) -> Column:
+        return F.col(name) if record is None else record[name]
+
+    out: list[Column] = []
+    plain: list[T.StructField] = []
+
+    def render_plain() -> None:
+        if plain:
+            tags = F.array(*[F.lit(f.name) for f in plain])
+            values = F.array(*[field(f.name).cast("string") for f in plain])
+            out.append(F.array_join(F.zip_with(tags, values, _element), ""))
+            plain.clear()
+
+    for f in schema.fields:
+        if not is_xml_name(f.name):
+            raise ValueError(f"not a valid XML tag name: {f.name!r}")
+        if isinstance(f.dataType, (T.StructType, T.ArrayType)):
+            render_plain()
+            out.append(_nested(f.name, field(f.name), f.dataType))
+        else:
+            plain.append(f)
+    render_plain()
+    return F.concat(*out)
+
+
+def _nested(tag: str, value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.ArrayType):
+        items = F.array_join(F.transform(value, lambda item: _nested(tag, item, dtype.elementType)), "")
+        return F.when(value.isNull(), F.lit(f"<{tag}>null</{tag}>")).otherwise(items)
+    if isinstance(dtype, T.StructType):
+        inner = F.concat(F.lit(f"<{tag}>"), xml_elements(value, dtype), F.lit(f"</{tag}>"))
+        return F.when(value.isNull(), F.lit(f"<{tag}>null</{tag}>")).otherwise(inner)
+    return _element(F.lit(tag), value.cast("string"))
+
+
+def xml_record(schema: T.StructType, tag: str) -> Column:
+    """The whole row as one element named ``tag``."""
+    if not is_xml_name(tag):
+        raise ValueError(f"not a valid XML tag name: {tag!r}")
+    return F.concat(F.lit(f"<{tag}>"), xml_elements(None, schema), F.lit(f"</{tag}>"))
+
+
 def wrap_root(body: Column, root_tag: str) -> Column:
     """``<root>`` + body + ``</root>``."""
     if not is_xml_name(root_tag):

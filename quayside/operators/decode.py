@@ -53,6 +53,7 @@ VALID_STATUSES = ("ok", "empty_key", "late")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LONG_NUMBER = re.compile(r"[0-9.]{500}")
+_LONG_NAME = 50_000
 _RANGES = {"int": (-(2**31), 2**31 - 1), "long": (-(2**63), 2**63 - 1)}
 
 
@@ -76,13 +77,17 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def strict_json(payload: str):
+    """The value of a JSON text; repeated keys, trailing text and NaN are errors."""
+    return json.loads(payload, object_pairs_hook=_no_repeated_keys, parse_constant=_reject_constant, parse_int=_bounded_int)
+
+
 def payload_status(payload: str | None, types: dict[str, str], required: tuple[str, ...], key: str | None) -> str:
     """Strict status of one JSON payload under a layout (see module docs)."""
     if payload is None:
         return "null_payload"
     try:
-        obj = json.loads(payload, object_pairs_hook=_no_repeated_keys, parse_constant=_reject_constant,
-                         parse_int=_bounded_int)
+        obj = strict_json(payload)
     except (ValueError, RecursionError):
         return "not_json"
     if not isinstance(obj, dict):
@@ -111,10 +116,10 @@ def payload_status(payload: str | None, types: dict[str, str], required: tuple[s
 def known_fields(payload: str, types: dict[str, str]) -> str | None:
     """A valid payload cut down to its layout fields, if Spark's JSON reader may refuse it as a whole.
 
-    That reader limits nesting and the length of numbers, also in fields that
-    nobody asks for. None if the payload is within the limits.
+    That reader limits nesting and the length of numbers and names, also in fields
+    that nobody asks for. None if the payload is within the limits.
     """
-    if payload.count("{") + payload.count("[") < 500 and not _LONG_NUMBER.search(payload):
+    if len(payload) < _LONG_NAME and payload.count("{") + payload.count("[") < 500 and not _LONG_NUMBER.search(payload):
         return None
     values = json.loads(payload, parse_int=_bounded_int)
     return json.dumps({name: value for name, value in values.items() if name in types})

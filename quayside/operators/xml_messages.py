@@ -10,13 +10,12 @@ gives ``""``. Two children with the same name make the body invalid.
 For an import, children named like a layout field set that field: the text as
 is for string fields, a decimal integer within range for int and long fields;
 an empty element or an absent field is NULL, and text that is not such an
-integer is invalid.
+integer is invalid. An empty key element drops the message.
 
 Invalid reasons: ``charset`` (bytes do not decode, or unknown charset),
 ``not_xml`` (empty, truncated or otherwise malformed), ``repeated`` (a child
 name occurs twice), ``type`` (not an integer, or out of range), ``null_key``
-(the key field is NULL). An empty-string key drops the message
-(``empty_key``).
+(the key field is absent). An empty key element gives ``empty_key``.
 
 Parsing uses the Python standard library's expat-based parser inside an
 Arrow-batched pandas UDF over the body and charset columns only; it returns
@@ -79,7 +78,7 @@ def typed_record(children: dict[str, str], types: dict[str, str]) -> tuple[dict
         else:
             if not _INTEGER.fullmatch(value) or len(value.lstrip("-0")) > 19:
                 return None, "type"
-            n = int(value[:1] + value[1:].lstrip("0") if len(value) > 20 else value)
+            n = int(value.lstrip("-0") or 0) * (-1 if value[0] == "-" else 1)
             lo, hi = _RANGES[t]
             if not lo <= n <= hi:
                 return None, "type"
@@ -102,9 +101,9 @@ def parse_message(body, label, types: dict[str, str] | None, key: str | None) ->
     if rec is None:
         return text, as_json, None, reason
     if key:
-        if rec.get(key) is None:
+        if key not in children:
             return text, as_json, None, "null_key"
-        if rec[key] == "":
+        if children[key] == "":
             return text, as_json, None, "empty_key"
     return text, as_json, json.dumps(rec, ensure_ascii=False), "ok"
 

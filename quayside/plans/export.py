@@ -72,6 +72,13 @@ def render_fragments(records: DataFrame, options: ExportOptions) -> DataFrame:
     return records.select(X.xml_fragment(F.col(options.source_field), options.tag).alias("fragment"))
 
 
+def export_records(records: DataFrame, layout: Layout, record_tag: str, root_tag: str, shards: int, batch_size: int) -> DataFrame:
+    """Data messages of whole records: every layout field of each row, in layout order, inside ``record_tag``."""
+    fragments = records.select(X.xml_record(layout.struct_type(), record_tag).alias("fragment"))
+    options = ExportOptions(source_field=layout.fields[0].name, root_tag=root_tag, shards=shards, batch_size=batch_size).validate(layout)
+    return messages_from_batches(batch_fragments(fragments, "fragment", shards, batch_size), options)
+
+
 def messages_from_batches(batches: DataFrame, options: ExportOptions) -> DataFrame:
     body = F.array_join(F.col("fragments"), "")
     payload = X.clean_wire_text(X.wrap_root(body, options.root_tag), rewrite_commas=options.rewrite_commas)

@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from quayside.layouts import Layout
 from quayside.operators.decode import classify, is_invalid
+from quayside.operators.records import classify_records
 from quayside.sources.files import avro_format, check_format
 
 QUARANTINE_COLUMNS = ("msg_offset", "message_id", "sent_at", "payload", "reason")
@@ -201,6 +202,13 @@ def read_rows(spark: SparkSession, target: ImportTarget, layout: Layout, run_id:
                      *[c for c in df.columns if c not in layout.names])
 
 
+def import_records(spark: SparkSession, messages: DataFrame, schema: StructType, target: ImportTarget,
+                   key_field: str | None = None) -> DataFrame:
+    """Land messages under a record schema of any depth, quarantine those that break it, and read the landed rows back."""
+    land(classify_records(messages, schema, key_field), schema, target)
+    return spark.read.schema(target.rows_schema).parquet(target.rows_path).select(*schema.names)
+
+
 def read_summary(spark: SparkSession, target: ImportTarget) -> DataFrame:
     """Rows landed per partition value."""
     reader = spark.read if target.summary_schema is None else spark.read.schema(target.summary_schema)

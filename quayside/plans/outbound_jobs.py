@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.charset import repaired_utf8
 from quayside.layouts import CARD_LAYOUT, SCORE_LAYOUT, Layout, read_layouts
 from quayside.operators.conform import fail_on_missing_required
 from quayside.plans import export as E
@@ -149,6 +150,23 @@ def export_card_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sent.select("shard", "batch", F.col("n_records").cast("int").alias("n_records"), "payload")
 
 
+def export_transaction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed card transactions as whole XML records, all 88 fields of each, in batches of at most 100."""
+    layout = layout_of(spark, tables_dir, CARD_LAYOUT)
+    records = E.read_export_source(spark, table_path(tables_dir, "card_transactions"), "parquet", layout)
+    messages = E.export_records(records, layout, "Transaction", "transactions", shards=16, batch_size=100)
+    sent = _send_and_read_back(spark, messages, "export_transaction_records")
+    return sent.select("shard", "batch", F.col("n_records").cast("int").alias("n_records"), "payload")
+
+
+def export_repaired_scores(spark: SparkSession, records: DataFrame, layout: Layout) -> DataFrame:
+    """Score summaries sent as by :func:`export_data`, after UTF-8 text that was stored as ISO-8859-1 is repaired."""
+    field = SCORE_EXPORT.source_field
+    repaired = fail_on_missing_required(records, layout).withColumn(field, repaired_utf8(F.col(field)))
+    sent = _send_and_read_back(spark, E.export_messages(repaired, SCORE_EXPORT.validate(layout)), "export_repaired_charset")
+    return sent.select("shard", "batch", F.col("n_records").cast("int").alias("n_records"), "payload")
+
+
 def export_avro_dataset(spark: SparkSession, path_glob: str, layout: Layout) -> DataFrame:
     """Export an Avro dataset matched by a glob exactly as the score export does."""
     records = E.read_export_source(spark, path_glob, "avro", layout)

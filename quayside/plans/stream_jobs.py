@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of lake tables.
 
 Each function takes ``(spark, tables_dir)``, reads ``queue_messages`` as a
-stream with Spark's file source, runs the query over everything available
+stream (imports in arrival order, reports file by file), runs the query over everything available
 (trigger ``availableNow``) with its checkpoint below the shared folder, and
 returns the query's final output read back.
 """
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from quayside.layouts import CARD_LAYOUT
 from quayside.operators.decode import classify
+from quayside.plans.card_jobs import main_view
 from quayside.plans.inbound_jobs import CARD_QUEUE, KEY_FIELD
 from quayside.plans.outbound_jobs import layout_of
 from quayside.session import table_path, work_dir
 from quayside.streaming import imports as S
 
+# Rows that a timed import reads before it looks at the clock again.
+PANE_ROWS = 10_000
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 64) -> DataFrame:
     """A stream over a Parquet table, stored as one file or as a folder; a micro-batch takes so many files at most."""
@@ -26,10 +30,18 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     return S.message_stream(spark, path[:-1] + "[" + path[-1] + "]", schema, files_per_trigger)
 
 
-def _card_import(spark: SparkSession, tables_dir: str, name: str, require_time: bool = False):
-    layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    stream = table_stream(spark, tables_dir, "queue_messages").where(F.col("queue_name") == CARD_QUEUE)
-    return S.StreamImport(layout, work_dir(spark, name), run_id=1, key_field=KEY_FIELD, require_time=require_time), stream
+def _card_import(spark: SparkSession, tables_dir: str, name: str, rows_per_batch: int = 1_000_000, **options):
+    """The card import and the stream that runs it over the queue in arrival order."""
+    imp = S.StreamImport(layout_of(spark, tables_dir, CARD_LAYOUT), work_dir(spark, name), run_id=1, key_field=KEY_FIELD, **options)
+    queue = spark.read.parquet(table_path(tables_dir, "queue_messages")).where(F.col("queue_name") == CARD_QUEUE)
+    return imp, imp.in_offset_order(queue, rows_per_batch)
+
+
+def import_stream_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live import: the card queue streamed into Parquet files under the wide card layout."""
+    imp, stream = _card_import(spark, tables_dir, "import_stream_parquet")
+    imp.run_available(stream)
+    return main_view(imp.read(spark, "rows"), imp.layout)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +57,7 @@ def processing_time_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     In service the trigger fires every ten minutes; here the stream is run
     over everything available, each micro-batch being one pane.
     """
-    imp, stream = _card_import(spark, tables_dir, "processing_time_panes")
+    imp, stream = _card_import(spark, tables_dir, "processing_time_panes", PANE_ROWS)
     imp.run_available(stream)
     return imp.read(spark, "panes").select(
         "batch_id", "messages_read", "rows_written", "rows_empty_key", "rows_invalid", "first_offset", "last_offset")
@@ -57,7 +69,7 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
     One row per run with the panes it committed; the pane at work when the
     time is up is the run's last.
     """
-    imp, stream = _card_import(spark, tables_dir, "import_time_capped")
+    imp, stream = _card_import(spark, tables_dir, "import_time_capped", PANE_ROWS)
     seen: set[int] = set()
     runs = []
     run = 0
@@ -81,10 +93,7 @@ def drop_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     time carried between batches (see :class:`quayside.streaming.imports.StreamImport`).
     Dropped late deliveries are counted per pane.
     """
-    layout = layout_of(spark, tables_dir, CARD_LAYOUT)
-    stream = table_stream(spark, tables_dir, "queue_messages").where(F.col("queue_name") == CARD_QUEUE)
-    imp = S.StreamImport(layout, work_dir(spark, "drop_late_messages"), run_id=1, key_field=KEY_FIELD,
-                         drop_late=True, keep_columns=("msg_offset", "sent_at"))
+    imp, stream = _card_import(spark, tables_dir, "drop_late_messages", drop_late=True, keep_columns=("msg_offset", "sent_at"))
     imp.run_available(stream)
     return imp.read(spark, "rows").select("msg_offset", "sent_at")
 

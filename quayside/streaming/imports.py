@@ -39,7 +39,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.layouts import Layout
-from quayside.operators.decode import classify, is_invalid
+from quayside.operators.decode import classify, is_invalid, spread_for_decoding
+from quayside.streaming.ranges import OffsetRanges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,6 +65,8 @@ class StreamImport:
         self.layout, self.out_dir, self.run_id = layout, out_dir, int(run_id)
         self.key_field, self.require_time, self.drop_late = key_field, require_time or drop_late, drop_late
         self.keep_columns = tuple(keep_columns)
+        self.table: DataFrame | None = None
+        self.ranges: OffsetRanges | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -133,8 +136,20 @@ class StreamImport:
             if source is not None:
                 source.unpersist()
 
+    def in_offset_order(self, messages: DataFrame, rows_per_batch: int) -> DataFrame:
+        """The stream to start for importing the table ``messages`` in arrival order (see :mod:`quayside.streaming.ranges`).
+
+        Messages that arrive later are read by calling this and starting again.
+        """
+        self.table, self.ranges = messages, OffsetRanges(f"{self.out_dir}/_ranges", rows_per_batch)
+        self.ranges.plan(messages)
+        return self.ranges.ticks(messages.sparkSession)
+
+    def _write_range(self, tick: DataFrame, batch_id: int) -> None:
+        self._write_batch(spread_for_decoding(self.ranges.messages(self.table, batch_id)), batch_id)
+
     def start(self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None):
-        writer = stream.writeStream.foreachBatch(self._write_batch).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.foreachBatch(self._write_range if self.ranges else self._write_batch).option("checkpointLocation", self.checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         return writer.trigger(**(trigger or {"processingTime": "10 minutes"})).start()

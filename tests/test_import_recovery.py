@@ -54,7 +54,7 @@ def test_every_malformed_xml_message_is_quarantined(spark):
         inbound.land(classify_xml(messages, LAYOUT), LAYOUT, inbound.ImportTarget(work_dir(spark, "xml"), 1, on_error="fail"))
 
 
-@pytest.mark.parametrize("extra", ["[" * 1200 + "]" * 1200, "1" * 1500, "7" * 5000])
+@pytest.mark.parametrize("extra", ["[" * 1200 + "]" * 1200, "1" * 1500, "7" * 5000, '{"%s": 1}' % ("k" * 60_000)])
 def test_unknown_fields_never_hide_known_ones(spark, extra):
     row = classify(queue(spark, ['{"X": %s, "HPAN": "a", "RESP": 5}' % extra]), LAYOUT).first()
     assert (row.status, row.HPAN, row.RESP) == ("ok", "a", 5)

@@ -54,7 +54,7 @@ def test_typed_import_rules(spark, sf001):
     assert parse_message(b"<T><HPAN>k</HPAN><RESP>3000000000</RESP></T>", None, types, "HPAN")[3] == "type"
     assert parse_message(b"<T><HPAN>k</HPAN><UTRNNO>3000000000</UTRNNO></T>", None, types, "HPAN")[3] == "ok"
     assert parse_message(b"<T><RESP>1</RESP></T>", None, types, "HPAN")[3] == "null_key"
-    assert parse_message(b"<T><HPAN/></T>", None, types, "HPAN")[3] == "null_key"
+    assert parse_message(b"<T><HPAN/></T>", None, types, "HPAN")[3] == "empty_key"
     df = spark.createDataFrame([(1, None, b"<T><HPAN>k</HPAN><RESP/><UTRNNO>5</UTRNNO></T>")],
                                "msg_offset bigint, charset string, body binary")
     r = classify_xml(df, wide).collect()[0]
@@ -108,3 +108,17 @@ def test_xml_quarantine_carries_text_and_reason(spark, odd):
     bad = I.read_quarantine(spark, target).collect()
     assert bad and all(r.reason in {"charset", "not_xml", "repeated", "type", "null_key"} for r in bad)
     assert all(r.payload is not None for r in bad if r.reason != "charset")
+
+
+def test_odd_values_and_charsets():
+    # Made-up messages.
+    types = {"HPAN": "string", "RESP": "int"}
+
+    def status(body, charset=None):
+        return parse_message(body, charset, types, "HPAN")[3]
+
+    assert status(b"<T><HPAN/></T>") == "empty_key"
+    assert status(b"<T><HPAN/><RESP>x</RESP></T>") == "type"
+    assert status(b"<T><RESP>1</RESP></T>") == "null_key"
+    assert status(b"<T><HPAN>a</HPAN><RESP>-" + b"0" * 25 + b"</RESP></T>") == "ok"
+    assert {status(b"<T/>", c) for c in ("hex", "zip", "rot13", "undefined", "none such")} == {"charset"}
