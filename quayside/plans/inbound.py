@@ -9,20 +9,23 @@ the run when quarantine is off. Error text never carries payloads.
 
 Landing layout below an output folder::
 
-    rows/run_id=<stamp>[/<partition>=<value>...]/part-*.parquet|.avro
-    summary/run_id=<stamp>/part-*.parquet      (rows per partition value)
+    rows/run_id=<stamp>/attempt=<n>[/<partition>=<value>...]/part-*.parquet|.avro
+    summary/run_id=<stamp>/attempt=<n>/part-*.parquet      (rows per partition value)
+    quarantine/run_id=<stamp>/attempt=<n>/part-*.parquet
+    commits/part-*.parquet                                 (run_id, attempt)
 
 Window partitions are named by the window start in epoch seconds, so paths
 do not depend on the session time zone.
-    quarantine/run_id=<stamp>/part-*.parquet
 
-Each run overwrites only its own ``run_id`` partitions (dynamic partition
-overwrite), so a retried run replaces its files and separate runs accumulate
-side by side.
+Separate runs accumulate side by side. A run that is done again writes a new attempt
+beside the old one, and a record in ``commits`` then makes readers follow it: rows,
+summary and quarantine change together, also when the new result is empty. An attempt
+that fails has no such record and is never seen. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -35,7 +38,9 @@ from quayside.operators.decode import classify, is_invalid
 from quayside.operators.records import classify_records
 from quayside.sources.files import avro_format, check_format
 
-QUARANTINE_COLUMNS = ("msg_offset", "message_id", "sent_at", "payload", "reason")
+QUARANTINE_TYPES = {"msg_offset": "bigint", "message_id": "string", "sent_at": "timestamp", "payload": "string"}
+COMMITS = "run_id bigint, attempt bigint"
+QUARANTINE = ", ".join(f"{c} {t}" for c, t in QUARANTINE_TYPES.items()) + ", reason string, " + COMMITS
 
 
 @dataclass
@@ -70,6 +75,10 @@ class ImportTarget:
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine"
 
+    @property
+    def commits_path(self) -> str:
+        return f"{self.out_dir}/commits"
+
     @property
     def summary_path(self) -> str:
         return f"{self.out_dir}/summary"
@@ -99,7 +108,7 @@ def _fail_on_invalid(df: DataFrame) -> DataFrame:
 
 
 def _writer(df: DataFrame, target: ImportTarget, partition_cols: list[str]):
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    w = df.write.mode("append").partitionBy(*partition_cols)
     if target.fmt == "avro":
         return w.format(avro_format(df.sparkSession))
     return w.format("parquet")
@@ -135,9 +144,10 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
             "payload", F.when(is_invalid(), F.col("payload")))
     cached = watched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stamp = F.lit(int(target.run_id)).cast("long").alias("run_id")
+        attempt = time.time_ns()
+        stamp = [F.lit(int(target.run_id)).cast("long").alias("run_id"), F.lit(attempt).cast("long").alias("attempt")]
         landed = cached.where(F.col("status") == "ok").select(
-            *[F.col(f.name) for f in layout.fields], *(extra_columns or []), stamp
+            *[F.col(f.name) for f in layout.fields], *(extra_columns or []), *stamp
         )
         target.rows_schema = landed.schema
         rows = landed
@@ -150,20 +160,20 @@ def land(classified: DataFrame, layout: Layout, target: ImportTarget, extra_colu
             # Files per partition value follow its size: hot values are split,
             # small ones coalesced, instead of one file per task and value.
             rows = rows.hint("rebalance", *target.partition_by)
-        _writer(rows, target, ["run_id", *target.partition_by]).save(target.rows_path)
+        _writer(rows, target, ["run_id", "attempt", *target.partition_by]).save(target.rows_path)
         if target.partition_by:
-            summary = landed.groupBy("run_id", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
+            summary = landed.groupBy("run_id", "attempt", *target.partition_by).agg(F.count(F.lit(1)).alias("rows"))
             target.summary_schema = summary.schema
-            (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(target.summary_path))
+            summary.write.mode("append").partitionBy("run_id", "attempt").parquet(target.summary_path)
         if target.on_error == "quarantine":
             bad = cached.where(is_invalid()).select(
-                *[F.col(c) if c in cached.columns else F.lit(None).alias(c) for c in QUARANTINE_COLUMNS[:-1]],
+                *[(F.col(c) if c in cached.columns else F.lit(None)).cast(t).alias(c) for c, t in QUARANTINE_TYPES.items()],
                 F.col("status").alias("reason"),
-                stamp,
+                *stamp,
             )
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(target.quarantine_path))
+            bad.write.mode("append").partitionBy("run_id", "attempt").parquet(target.quarantine_path)
+        cached.sparkSession.createDataFrame([(int(target.run_id), attempt)], COMMITS).coalesce(1).write.mode("append").parquet(
+            target.commits_path)
     finally:
         cached.unpersist()
     m = obs.get
@@ -187,6 +197,12 @@ def import_messages(
     return land(classify(messages, layout, key_field), layout, target)
 
 
+def _committed(df: DataFrame, target: ImportTarget) -> DataFrame:
+    """The rows of each run's last committed attempt."""
+    last = df.sparkSession.read.schema(COMMITS).parquet(target.commits_path).groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(last, ["run_id", "attempt"], "left_semi").drop("attempt")
+
+
 def read_rows(spark: SparkSession, target: ImportTarget, layout: Layout, run_id: int | None = None) -> DataFrame:
     """Read landed rows back under the layout (plus ``run_id`` and partition columns)."""
     reader = spark.read.option("basePath", target.rows_path)
@@ -196,6 +212,7 @@ def read_rows(spark: SparkSession, target: ImportTarget, layout: Layout, run_id:
         df = reader.format(avro_format(spark)).load(target.rows_path)
     else:
         df = reader.parquet(target.rows_path)
+    df = _committed(df, target)
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*[F.col(f.name).cast(f.spark_type).alias(f.name) for f in layout.fields],
@@ -206,17 +223,18 @@ def import_records(spark: SparkSession, messages: DataFrame, schema: StructType,
                    key_field: str | None = None) -> DataFrame:
     """Land messages under a record schema of any depth, quarantine those that break it, and read the landed rows back."""
     land(classify_records(messages, schema, key_field), schema, target)
-    return spark.read.schema(target.rows_schema).parquet(target.rows_path).select(*schema.names)
+    return _committed(spark.read.schema(target.rows_schema).parquet(target.rows_path), target).select(*schema.names)
 
 
 def read_summary(spark: SparkSession, target: ImportTarget) -> DataFrame:
     """Rows landed per partition value."""
     reader = spark.read if target.summary_schema is None else spark.read.schema(target.summary_schema)
-    return reader.parquet(target.summary_path)
+    return _committed(reader.parquet(target.summary_path), target)
 
 
 def read_quarantine(spark: SparkSession, target: ImportTarget) -> DataFrame:
-    return spark.read.option("basePath", target.quarantine_path).parquet(target.quarantine_path)
+    """Quarantined messages with their reasons; no rows if there were none."""
+    return _committed(spark.read.schema(QUARANTINE).parquet(target.quarantine_path), target)
 
 
 def require_time(classified: DataFrame, time_col: str = "sent_at") -> DataFrame:

@@ -160,7 +160,7 @@ def test_every_window_is_one_avro_file(spark, wide):
     target = I.ImportTarget(work_dir(spark, "avro-windows"), run_id=1, fmt="avro", partition_by=["w"], one_file_per_partition=True)
     I.land(I.require_time(classify(df, wide)), wide, target,
            extra_columns=[F.unix_seconds(I.window_start("sent_at", "30 seconds")).alias("w")])
-    files = list(pathlib.Path(target.rows_path.removeprefix("file:")).glob("run_id=1/w=*/*.avro"))
+    files = list(pathlib.Path(target.rows_path.removeprefix("file:")).glob("run_id=1/attempt=*/w=*/*.avro"))
     assert len(files) == len({f.parent for f in files}) == 3
     assert all(f.read_bytes().startswith(b"Obj\x01") for f in files)
     windows = collections.defaultdict(set)

@@ -84,3 +84,19 @@ def test_draining_twice_does_nothing_more(spark):
     runs.drain(messages)
     runs.drain(messages)
     assert sorted(r.messages_read for r in runs.run_log(spark).collect()) == [1, 2]
+
+
+def test_a_run_done_again_replaces_everything_it_landed(spark):
+    out = work_dir(spark, "again")
+    target, other = inbound.ImportTarget(out, run_id=1), inbound.ImportTarget(out, run_id=2)
+    messages = queue(spark, ['{"HPAN": "a"}', "bad"])
+    for t in (target, other):
+        inbound.import_messages(messages, LAYOUT, t)
+    assert inbound.read_rows(spark, target, LAYOUT).count() == inbound.read_quarantine(spark, target).count() == 2
+    inbound.import_messages(messages.limit(0), LAYOUT, target)
+    assert [r.run_id for r in inbound.read_rows(spark, target, LAYOUT).collect()] == [2]
+    assert [r.run_id for r in inbound.read_quarantine(spark, target).collect()] == [2]
+    # An attempt that fails changes nothing.
+    with pytest.raises(Exception, match="invalid message"):
+        inbound.import_messages(messages, LAYOUT, inbound.ImportTarget(out, run_id=2, on_error="fail"))
+    assert inbound.read_rows(spark, target, LAYOUT).count() == 1
