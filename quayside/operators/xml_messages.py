@@ -12,9 +12,14 @@ is for string fields, a decimal integer within range for int and long fields;
 an empty element or an absent field is NULL, and text that is not such an
 integer is invalid. An empty key element drops the message.
 
+Senders that nest their elements or name them their own way are imported with
+a map from layout field to path (:func:`check_paths`): ``Card/Number`` is the text of
+an element, ``@id`` an attribute of the root and ``Sum/@currency`` one of an element.
+Paths start below the root; a path that leads to several values makes the body invalid.
+
 Invalid reasons: ``charset`` (bytes do not decode, or unknown charset),
 ``not_xml`` (empty, truncated or otherwise malformed), ``repeated`` (a child
-name occurs twice), ``type`` (not an integer, or out of range), ``null_key``
+name or a path occurs twice), ``type`` (not an integer, or out of range), ``null_key``
 (the key field is absent). An empty key element gives ``empty_key``.
 
 Parsing uses the Python standard library's expat-based parser inside an
@@ -44,6 +49,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules["quayside.functions.charset"])
 
 _INTEGER = re.compile(r"-?[0-9]+")
+_PATH = re.compile(r"(?:[^/@\s]+/)*@?[^/@\s]+")
 _RANGES = {"int": (-(2**31), 2**31 - 1), "long": (-(2**63), 2**63 - 1)}
 
 XML_RESULT = "struct<text: string, json: string, typed: string, status: string>"
@@ -59,13 +65,52 @@ def xml_children(text: str) -> tuple[dict[str, str] | None, str | None]:
     for child in root:
         if not isinstance(child.tag, str):
             continue
-        name = child.tag.rpartition("}")[2]  # without its namespace
+        name = _local(child.tag)
         if name in out:
             return None, "repeated"
         out[name] = "".join(child.itertext())
     return out, None
 
 
+def _local(tag) -> str | None:
+    """An element's or attribute's name without its namespace; None for comments and the like."""
+    return tag.rpartition("}")[2] if isinstance(tag, str) else None
+
+
+def check_paths(paths: dict[str, str], layout: Layout, key: str | None = None) -> None:
+    """Refuse a map with unknown fields, malformed paths or no path for the key field."""
+    for name, path in paths.items():
+        if not layout.has_field(name):
+            raise ValueError(f"{name!r} is not a field of layout {layout.name!r}")
+        if not _PATH.fullmatch(path):
+            raise ValueError(f"field {name!r}: {path!r} is no path of element names")
+    if key and key not in paths:
+        raise ValueError(f"the map has no path for key field {key!r}")
+
+
+def xml_values(text: str, paths: dict[str, str]) -> tuple[dict[str, str] | None, str | None]:
+    """The text at each field's path, without the fields whose path leads nowhere, or (None, reason)."""
+    try:
+        root = ET.fromstring(text)
+    except ET.ParseError:
+        return None, "not_xml"
+    out: dict[str, str] = {}
+    for field, path in paths.items():
+        found = [root]
+        *steps, last = path.split("/")
+        for step in steps if last[0] == "@" else [*steps, last]:
+            found = [child for element in found for child in element if _local(child.tag) == step]
+        if last[0] == "@":
+            values = [v for element in found for name, v in element.items() if _local(name) == last[1:]]
+        else:
+            values = ["".join(element.itertext()) for element in found]
+        if len(values) > 1:
+            return None, "repeated"
+        if values:
+            out[field] = values[0]
+    return out, None
+
+
 def typed_record(children: dict[str, str], types: dict[str, str]) -> tuple[dict | None, str | None]:
     """Layout values from child texts, or (None, "type") when an integer field is not an integer."""
     rec: dict = {}
@@ -86,12 +131,12 @@ def typed_record(children: dict[str, str], types: dict[str, str]) -> tuple[dict
     return rec, None
 
 
-def parse_message(body, label, types: dict[str, str] | None, key: str | None) -> tuple:
+def parse_message(body, label, types: dict[str, str] | None, key: str | None, paths: dict[str, str] | None = None) -> tuple:
     """(text, json, typed, status) for one message; see module docs."""
     text = decode_strict(body, label)
     if text is None:
         return None, None, None, "charset"
-    children, reason = xml_children(text)
+    children, reason = xml_children(text) if paths is None else xml_values(text, paths)
     if children is None:
         return text, None, None, reason
     as_json = json.dumps(children, ensure_ascii=False)
@@ -108,14 +153,15 @@ def parse_message(body, label, types: dict[str, str] | None, key: str | None) ->
     return text, as_json, json.dumps(rec, ensure_ascii=False), "ok"
 
 
-def parse_column(body: Column, charset: Column, layout: Layout | None = None, key_field: str | None = None) -> Column:
+def parse_column(body: Column, charset: Column, layout: Layout | None = None, key_field: str | None = None,
+                 paths: dict[str, str] | None = None) -> Column:
     """Struct ``text, json, typed, status`` for each message body."""
     types = {f.name: f.type for f in layout.fields} if layout is not None else None
     key = key_field or None
 
     @pandas_udf(XML_RESULT)
     def parse(bodies: pd.Series, labels: pd.Series) -> pd.DataFrame:
-        rows = [parse_message(b, c, types, key) for b, c in zip(bodies, labels)]
+        rows = [parse_message(b, c, types, key, paths) for b, c in zip(bodies, labels)]
         return pd.DataFrame(rows, columns=["text", "json", "typed", "status"], dtype=object)
 
     return parse(body, charset)
@@ -130,11 +176,17 @@ def xml_to_json(messages: DataFrame) -> DataFrame:
     )
 
 
-def classify_xml(messages: DataFrame, layout: Layout, key_field: str | None = "HPAN") -> DataFrame:
-    """Add ``status``, the decoded text as ``payload`` and the layout's typed fields to each XML message."""
+def classify_xml(messages: DataFrame, layout: Layout, key_field: str | None = "HPAN",
+                 paths: dict[str, str] | None = None) -> DataFrame:
+    """Add ``status``, the decoded text as ``payload`` and the layout's typed fields to each XML message.
+
+    ``paths`` says where a sender puts each field; without it, fields are the root's children of their name.
+    """
+    if paths is not None:
+        check_paths(paths, layout, key_field)
     keep = [c for c in messages.columns if c not in layout.names]
     parsed = messages.select(
-        *keep, parse_column(F.col("body"), F.col("charset"), layout, key_field).alias("p"))
+        *keep, parse_column(F.col("body"), F.col("charset"), layout, key_field, paths).alias("p"))
     rec = F.from_json(F.col("p.typed"), layout.struct_type())
     # A body that its charset can't decode is kept as base64, so that quarantine holds all of it.
     undecoded = F.when(F.col("body").isNotNull(), F.concat(F.lit("base64:"), F.base64("body")))
@@ -159,4 +211,4 @@ def repair_charsets(messages: DataFrame) -> DataFrame:
     return out.select("msg_offset", F.col("r.used").alias("used"), F.col("r.text").alias("text"))
 
 
-__all__ = ["charset_label", "classify_xml", "parse_message", "repair_charsets", "xml_children", "xml_to_json"]
+__all__ = ["charset_label", "check_paths", "classify_xml", "parse_message", "repair_charsets", "xml_children", "xml_to_json", "xml_values"]

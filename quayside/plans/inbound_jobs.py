@@ -343,6 +343,19 @@ def import_xml_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.read_rows(spark, target, layout).select("msg_offset", *XML_FIELDS)
 
 
+def import_mapped_xml(spark: SparkSession, messages: DataFrame, layout: Layout, paths: dict[str, str], folder: str) -> DataFrame:
+    """Import XML messages (``body``, ``charset``) of a sender with its own element names; the mapped fields of what landed.
+
+    ``paths`` maps layout fields to places in the document and is checked before any message
+    is read. Files hold the whole layout; invalid messages are quarantined with a reason.
+    """
+    from quayside.operators.xml_messages import classify_xml
+
+    target = I.ImportTarget(folder, run_id=1)
+    I.land(classify_xml(messages, layout, KEY_FIELD, paths), layout, target)
+    return I.read_rows(spark, target, layout).select(*paths)
+
+
 def validate_launch_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per launch: the job its parameters select and whether every check for it passes."""
     from quayside.plans.launches import validate_launches

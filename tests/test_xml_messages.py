@@ -122,3 +122,40 @@ def test_odd_values_and_charsets():
     assert status(b"<T><RESP>1</RESP></T>") == "null_key"
     assert status(b"<T><HPAN>a</HPAN><RESP>-" + b"0" * 25 + b"</RESP></T>") == "ok"
     assert {status(b"<T/>", c) for c in ("hex", "zip", "rot13", "undefined", "none such")} == {"charset"}
+
+
+PATHS = {"HPAN": "Card/Number", "RESP": "@code", "ADDRESS_NAME": "Shop/Name", "ADDRESS_CITY": "Shop/Place/Name", "CURRENCY": "Sum/@cur"}
+
+# Made-up messages with the status and the fields they must give: HPAN, RESP, ADDRESS_NAME, ADDRESS_CITY, CURRENCY.
+MAPPED = [
+    ('<T code="5"><Card><Number> k </Number><Name>no</Name></Card><Shop><Name>a&#xd;&#xa;b</Name><Place><Name>c</Name></Place></Shop>'
+     '<Sum cur="810">7</Sum></T>', "ok", (" k ", 5, "a\r\nb", "c", 810)),
+    ("<T>\n <Shop>\n  <Place><Name>c</Name></Place>\n  <Name/>\n </Shop>\n <!-- x --><Card><Number>k</Number></Card></T>", "ok",
+     ("k", None, None, "c", None)),
+    ('<x:T xmlns:x="u" x:code="5"><x:Card><x:Number>k</x:Number></x:Card></x:T>', "ok", ("k", 5, None, None, None)),
+    ("<T><Card><Number/></Card></T>", "empty_key", None),
+    ("<T><Number>k</Number></T>", "null_key", None),
+    ("<T><Card><Number>k</Number></Card><Card><Number>k</Number></Card></T>", "repeated", None),
+    ('<T code="x"><Card><Number>k</Number></Card></T>', "type", None),
+    ("<T><Card><Number>k&#x1;</Number></Card></T>", "not_xml", None),
+    ("<T><Card><Number>k\uffff</Number></Card></T>", "not_xml", None),
+]
+
+
+def test_fields_are_found_by_path(spark, sf001):
+    wide = read_layouts(spark, f"{sf001}/schema_fields.parquet")["dth_sv_cardtrans_ibmmq"]
+    messages = spark.createDataFrame([(i, None, m.encode()) for i, (m, _, _) in enumerate(MAPPED)],
+                                     "msg_offset long, charset string, body binary")
+    rows = classify_xml(messages, wide, "HPAN", PATHS).orderBy("msg_offset").collect()
+    for row, (text, status, fields) in zip(rows, MAPPED, strict=True):
+        assert (row.status, row.payload) == (status, text)
+        assert tuple(row[name] for name in PATHS) == (fields or (None,) * 5)
+
+
+@pytest.mark.parametrize("paths, message", [
+    ({"HPAN": "Card", "NOPE": "x"}, "not a field"), ({"HPAN": "Card//x"}, "no path"), ({"HPAN": "@a/b"}, "no path"), ({"RESP": "R"}, "key field"),
+])
+def test_wrong_maps_are_refused_before_reading(spark, sf001, paths, message):
+    wide = read_layouts(spark, f"{sf001}/schema_fields.parquet")["dth_sv_cardtrans_ibmmq"]
+    with pytest.raises(ValueError, match=message):
+        J.import_mapped_xml(spark, None, wide, paths, "unused")
