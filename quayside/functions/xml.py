@@ -55,17 +55,6 @@ def escape_xml(value: Column) -> Column:
     return F.when(out.rlike(_CONTROL_CLASS), controls).otherwise(out)
 
 
-def unescape_xml(text: Column) -> Column:
-    """The value that :func:`escape_xml` was given."""
-    controls = text
-    for code in range(0x20):
-        controls = F.replace(controls, F.lit(f"&#x{code:x};"), F.lit(chr(code)))
-    out = F.when(text.contains("&#x"), controls).otherwise(text)
-    for ch, ent in reversed(_NAMED_ENTITIES):  # '&' last
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return F.when(text.contains("&"), out).otherwise(text)
-
-
 def xml_fragment(value: Column, tag: str) -> Column:
     """Render one value as an XML element named ``tag`` (see module docs)."""
     if not is_xml_name(tag):
