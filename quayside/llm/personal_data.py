@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.sequence_models import SemiMarkov
-from quayside.llm.spans import Span, by_rule, count_of, listed, training_texts, with_spans
+from quayside.llm.spans import Span, apart, by_rule, count_of, listed, training_texts, with_spans
 from quayside.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,6 +28,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _REGION = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:\x20[^\s0-9@]*[0-9@]\S*)*")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\s]")
 
+# A digit's value, and the digit sum of twice that.
+_PLAIN = bytes.maketrans(b"0123456789", bytes(range(10)))
+_DOUBLED = bytes.maketrans(b"0123456789", bytes([0, 2, 4, 6, 8, 1, 3, 5, 7, 9]))
+
 LONGEST = 14
 TRAINING_TEXTS = 2_000
 
@@ -38,8 +42,8 @@ def _digits(text: str) -> str:
 
 def passes_luhn(digits: str) -> bool:
     """The check digit of payment cards."""
-    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
-    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+    backwards = digits.encode()[::-1]
+    return (sum(backwards[::2].translate(_PLAIN)) + sum(backwards[1::2].translate(_DOUBLED))) % 10 == 0
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -68,21 +72,20 @@ def rule_spans(text: str) -> list[Span]:
     return spans + [("phone", *m.span(), True) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
 
-def _candidates(text: str, begin: int, end: int) -> tuple[list[tuple[int, int]], dict[tuple[int, int], list[str]]]:
-    """Places of the tokens in a part of the text, and the features of every span of them."""
-    places = [m.span() for m in _TOKEN.finditer(text, begin, end)]
-    spans = {}
-    for i in range(len(places)):
-        for j in range(i + 1, min(i + LONGEST, len(places)) + 1):
-            a, b = places[i][0], places[j - 1][1]
-            own = text[a:b]
-            digits = _digits(own)
-            shape = re.sub(r"9+", "9", re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", own)))
-            around = f"{text[a - 1:a].isalnum()}{text[b:b + 1].isalnum()}"
-            spans[i, j] = ["any", f"shape:{shape}", f"digits:{len(digits)}:{'@' in own}", f"around:{around}",
-                           f"check:{len(digits) >= 13 and passes_luhn(digits)}:{own.isdigit()}",
-                           f"ends:{own[0] if not own[0].isalnum() else 'x'}{own[-1] if not own[-1].isalnum() else 'x'}"]
-    return places, spans
+def _tokens(text: str, begin: int, end: int) -> list[tuple[int, int]]:
+    """Places of the tokens in a part of the text."""
+    return [m.span() for m in _TOKEN.finditer(text, begin, end)]
+
+
+def _features(text: str, a: int, b: int) -> tuple[str, ...]:
+    """Features of the whole span from ``a`` to ``b``."""
+    own = text[a:b]
+    digits = _digits(own)
+    shape = re.sub(r"9+", "9", re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", own)))
+    around = f"{text[a - 1:a].isalnum()}{text[b:b + 1].isalnum()}"
+    return ("any", f"shape:{shape}", f"digits:{len(digits)}:{'@' in own}", f"around:{around}",
+            f"check:{len(digits) >= 13 and passes_luhn(digits)}:{own.isdigit()}",
+            f"ends:{own[0] if not own[0].isalnum() else 'x'}{own[-1] if not own[-1].isalnum() else 'x'}")
 
 
 def _regions(text: str) -> list[tuple[int, int]]:
@@ -95,7 +98,9 @@ def fit_personal_data_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Sem
     for text in training_texts(docs, rule_spans, "[0-9@]", texts):
         known = rule_spans(text)
         for begin, end in _regions(text):
-            places, spans = _candidates(text, begin, end)
+            places = _tokens(text, begin, end)
+            spans = {(i, j): _features(text, places[i][0], places[j - 1][1])
+                     for i in range(len(places)) for j in range(i + 1, min(i + LONGEST, len(places)) + 1)}
             first, last = {a: i for i, (a, _) in enumerate(places)}, {b: i + 1 for i, (_, b) in enumerate(places)}
             types, free = {}, 0
             for kind, a, b, _ in sorted(known, key=lambda s: (s[1], -s[2])):
@@ -111,9 +116,10 @@ def fit_personal_data_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Sem
 def model_spans(text: str, model: SemiMarkov) -> list[Span]:
     spans: list[Span] = []
     for begin, end in _regions(text):
-        places, candidates = _candidates(text, begin, end)
+        places = _tokens(text, begin, end)
         spans += [(KINDS[kind - 1], places[i][0], places[j - 1][1], False)
-                  for i, j, kind in model.decode(len(places), candidates)]
+                  for i, j, kind in model.decode(
+                      len(places), lambda i, j: _features(text, places[i][0], places[j - 1][1]))]
     return spans
 
 
@@ -128,7 +134,7 @@ def with_personal_data(docs: DataFrame, model: SemiMarkov | None) -> DataFrame:
         def search(text: str) -> list[Span]:
             spans = rule_spans(text)
             if model is not None:
-                spans += [s for s in model_spans(text, model) if not any(s[1] < r[2] and r[1] < s[2] for r in spans if r[3])]
+                spans += apart(model_spans(text, model), spans)
             return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
         return search
 

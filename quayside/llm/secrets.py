@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.sequence_models import LinearChain
-from quayside.llm.spans import Span, by_rule, count_of, listed, training_texts, with_spans
+from quayside.llm.spans import Span, apart, by_rule, count_of, listed, training_texts, with_spans
 from quayside.session import table_path
 
 KINDS = ("assign", "access", "hex", "other")
@@ -58,13 +58,15 @@ def _windows(text: str) -> list[tuple[int, int]]:
     return windows
 
 
-def _tokens(text: str, begin: int, end: int) -> tuple[list[tuple[int, int]], list[list[str]]]:
-    """Places and features of the tokens in a window."""
+def _file_kind(text: str) -> str:
+    return "file:code" if 100 * sum(map(text.count, "={};")) > len(text) else "file:prose"
+
+
+def _tokens(text: str, begin: int, end: int, file: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
+    """Places and features of the tokens in a window of a text of the kind ``file``."""
     places = [m.span() for m in _TOKEN.finditer(text, begin, end)]
     words = [text[a:b] for a, b in places]
     given = {m.start(1) for m in _NAMED.finditer(text, begin, end)}
-    signs = sum(map(text.count, "={};"))
-    file = "file:code" if 100 * signs > len(text) else "file:prose"
     features = []
     for i, word in enumerate(words):
         kinds = (word.isdigit(), any(c.isdigit() for c in word), any(c.islower() for c in word), any(c.isupper() for c in word))
@@ -93,8 +95,9 @@ def fit_secret_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LinearChai
     for text in training_texts(docs, rule_spans, "[0-9]{2}", texts):
         values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
         values += [s[1:3] for s in rule_spans(text) if s[0] != "assign"]
+        file = _file_kind(text)
         for begin, end in _windows(text):
-            places, features = _tokens(text, begin, end)
+            places, features = _tokens(text, begin, end, file)
             tags = _tags(places, values)
             if not any(tags) and _NAME.search(text, begin, end):
                 continue  # may be a secret that the rules don't know
@@ -108,15 +111,16 @@ def fit_secret_model(docs: DataFrame, texts: int = TRAINING_TEXTS) -> LinearChai
                 name = chance.choice(["auth", "credential", "private_key", "pwd", "bearer", "passphrase"])
                 head = re.sub(r"[A-Za-z_]+(?=\W*$)", name, text[begin:a])
                 other = head + value + text[b:end]
-                places, features = _tokens(other, 0, len(other))
+                places, features = _tokens(other, 0, len(other), _file_kind(other))
                 sequences.append((features, _tags(places, [(len(head), len(head) + len(value))])))
     return LinearChain().fit(sequences) if secrets else None
 
 
 def model_spans(text: str, model: LinearChain) -> list[Span]:
     found: list[Span] = []
+    file = _file_kind(text)
     for begin, end in _windows(text):
-        places, features = _tokens(text, begin, end)
+        places, features = _tokens(text, begin, end, file)
         for (a, b), tag in zip(places, model.decode(features), strict=True):
             if tag == 2 and found and found[-1][2] <= a:
                 found[-1] = ("other", found[-1][1], b, False)
@@ -136,7 +140,7 @@ def with_secrets(docs: DataFrame, model: LinearChain | None) -> DataFrame:
         def search(text: str) -> list[Span]:
             spans = rule_spans(text)
             if model is not None:
-                spans += [s for s in model_spans(text, model) if not any(s[1] < r[2] and r[1] < s[2] for r in spans if r[3])]
+                spans += apart(model_spans(text, model), spans)
             return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
         return search
 

@@ -8,7 +8,8 @@ exact marginals from dynamic programming.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -134,13 +135,21 @@ class SemiMarkov:
                             self.weights.climb(feature, slope)
         return self
 
-    def decode(self, n: int, spans: dict[tuple[int, int], Sequence[str]]) -> list[tuple[int, int, int]]:
-        """(first token, end, type) of the likeliest spans, boundaries and types chosen together."""
-        scores = self._scores(spans)
+    def decode(self, n: int, features: Callable[[int, int], tuple[str, ...]]) -> list[tuple[int, int, int]]:
+        """(first token, end, type) of the likeliest spans, boundaries and types chosen together.
+
+        ``features`` gives those of a span when its turn comes, so memory grows with the tokens only.
+        """
+        @lru_cache(maxsize=50_000)
+        def top(own: tuple[str, ...], single: bool) -> tuple[float, int]:
+            scores = self.weights.score(own)
+            kind = int(scores.argmax()) if single else 1 + int(scores[1:].argmax())
+            return float(scores[kind]), kind
+
         best: list[tuple[float, int, int]] = [(0.0, 0, 0)]
         for j in range(1, n + 1):
-            best.append(max((best[i][0] + float(own.max()), i, int(own.argmax()))
-                            for i in range(max(0, j - self.longest), j) for own in (scores[i, j],)))
+            best.append(max((best[i][0] + score, i, kind) for i in range(max(0, j - self.longest), j)
+                            for score, kind in (top(features(i, j), j == i + 1),)))
         found, at = [], n
         while at:
             _, i, kind = best[at]

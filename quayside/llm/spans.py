@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -15,6 +16,21 @@ SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 Span = tuple[str, int, int, bool]
 
 
+def apart(found: list[Span], known: list[Span]) -> list[Span]:
+    """The spans of ``found`` that overlap none of ``known``."""
+    starts: list[int] = []
+    ends: list[int] = []  # the furthest end of a known span that starts here or before
+    for _, start, end, _ in sorted(known, key=lambda s: s[1]):
+        starts.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
+
+    def free(span: Span) -> bool:
+        before = bisect_right(starts, span[2] - 1)
+        return not before or ends[before - 1] <= span[1]
+
+    return [s for s in found if free(s)]
+
+
 def with_spans(docs: DataFrame, name: str, finder: Callable[[], Callable[[str], list[Span]]]) -> DataFrame:
     """``docs`` with the spans of each text in column ``name``; a null text has none.
 
