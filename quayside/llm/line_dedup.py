@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.llm.tables import WHITE_SPACE, lower_ascii, saved, trimmed
+from quayside.llm.tables import WHITE_SPACE, free_names, lower_ascii, saved, trimmed
 from quayside.session import table_path
 
 
@@ -103,13 +103,14 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
         runs.add(part.groupBy("key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")))
         upper = lower
     repeated = runs.merged().where(F.col("docs") >= min_docs).select("key", "keeper")
+    doc, gone, kept = free_names(docs, "doc", "gone", "kept")
     dropped = keys.join(repeated, "key").where("doc_id != keeper").groupBy("doc_id").agg(
-        F.collect_list("key").alias("_dropped")).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(dropped, docs["doc_id"].cast("long") == dropped["_doc"], "left")
-    kept = joined.withColumn("_kept", _without("text", "_dropped"))
+        F.collect_list("key").alias(gone)).withColumnRenamed("doc_id", doc)
+    joined = docs.join(dropped, docs["doc_id"].cast("long") == dropped[doc], "left")
+    shortened = joined.withColumn(kept, _without("text", gone))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return kept.select(*[F.col("_kept.text").alias(c) if c == "text" else F.col(c) for c in names],
-                       "_kept.n_lines", "_kept.n_dropped")
+    return shortened.select(*[F.col(f"{kept}.text").alias(c) if c == "text" else F.col(c) for c in names],
+                            f"{kept}.n_lines", f"{kept}.n_dropped")
 
 
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

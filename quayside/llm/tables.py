@@ -22,6 +22,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores before it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased; every other character as it is."""
     return F.translate(text, UPPER, LOWER)
@@ -39,12 +50,13 @@ def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     carried over in a table with one row for each range. Equal rows are
     numbered in any order.
     """
-    ranged = saved(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    own_range, start, place = free_names(rows, "range", "start", "place")
+    ranged = saved(rows.repartitionByRange(*order).withColumn(own_range, F.spark_partition_id()), "ranges")
     before, starts = 0, []
-    for own in sorted(ranged.groupBy("_range").count().collect()):
-        starts.append((own["_range"], before))
+    for own in sorted(ranged.groupBy(own_range).count().collect()):
+        starts.append((own[own_range], before))
         before += own["count"]
-    starts = rows.sparkSession.createDataFrame(starts, "_range int, _start long")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    return ranged.withColumn("_place", place).join(F.broadcast(starts), "_range").select(
-        *rows.columns, (F.col("_start") + F.col("_place")).alias(name))
+    starts = rows.sparkSession.createDataFrame(starts, f"`{own_range}` int, `{start}` long")
+    within = F.row_number().over(Window.partitionBy(own_range).orderBy(*order)) - 1
+    return ranged.withColumn(place, within).join(F.broadcast(starts), own_range).select(
+        *rows.columns, (F.col(start) + F.col(place)).alias(name))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.pieces import SPACE, read_vocabulary
+from quayside.llm.tables import free_names
 from quayside.session import table_path
 
 _MEMO_SIZE = 400_000
@@ -104,7 +105,8 @@ def with_token_counts(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
             yield pd.DataFrame([counter.count_text(t) for t in texts], columns=["n_words", "n_tokens"])
 
     names = [c for c in docs.columns if c not in ("n_words", "n_tokens")]
-    return docs.select(*names, count("text").alias("_counts")).select(*names, "_counts.n_words", "_counts.n_tokens")
+    counts, = free_names(docs, "counts")
+    return docs.select(*names, count("text").alias(counts)).select(*names, f"{counts}.n_words", f"{counts}.n_tokens")
 
 
 def token_counted_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
