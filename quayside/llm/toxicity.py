@@ -132,8 +132,8 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityMode
     return ToxicityModel(model.weights, _fit_curve(x, np.array([y for _, y in texts], dtype=float)))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1, replacing one of that name.
+def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1, replacing one of that name.
 
     Null and empty texts get the score of a text without any match.
     """
@@ -146,7 +146,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             z = np.array([_features(automaton, text) for text in texts]).reshape(-1, 2) @ curve
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
