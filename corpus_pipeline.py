@@ -17,7 +17,7 @@ from quayside.llm.decontamination import benchmark_overlaps
 from quayside.llm.line_dedup import without_repeated_lines
 from quayside.llm.near_duplicates import near_duplicate_classes
 from quayside.llm.pieces import read_vocabulary, with_pieces
-from quayside.llm.tables import saved
+from quayside.llm.tables import free_names, saved
 from quayside.llm.toxicity import fit_toxicity, labelled_texts, with_toxicity
 from quayside.session import table_path
 
@@ -28,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents whose toxicity is below ``TOXIC_FROM``; the model learns from the labelled ones."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
     model = fit_toxicity(labelled_texts(docs, labels))
-    return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    score, = free_names(docs, "toxicity")
+    return with_toxicity(docs, model, score).where(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
