@@ -25,6 +25,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import pandas as pd
@@ -113,8 +114,8 @@ class Encoder:
         if not self.letters.issuperset(text):
             unknown = [(at, (1, self.vocabulary.byte_score * len(self._spelled(text[at]))))
                        for at in range(begin, size) if text[at] not in self.letters]
-            found = sorted([*found, *unknown])
-        for last, (length, score) in found:  # in the order of their ends
+            found = sorted([*found, *unknown], key=itemgetter(0))
+        for last, (length, score) in found:  # in the order of their ends, the longest first
             at = last + 1 - length
             if at < end and best[at] + score > best[last + 1]:
                 best[last + 1], before[last + 1] = best[at] + score, at
