@@ -311,8 +311,11 @@ def test_single_launch(spark, sf001):
                                 "dataset_path": f"{sf001}/score_summaries.parquet",
                                 "source_field": "transaction_scores", "target_field": "score",
                                 "shards": 2, "batch_size": 500, "root_tag": "batch"}, registry, out, queue).first()
-    assert (export.job, export.outcome, export.output_rows) == ("export_data", "done", 4)
-    rejected = run_launch(spark, {"run_id": 8, "direction": "exprot", "dataset_path": "x"}, registry, out, queue).first()
-    assert (rejected.job, rejected.valid, rejected.outcome) == (None, False, "rejected")
+    assert (export.job, export.failed, export.rows, export.messages) == ("export_data", False, spark.read.parquet(f"{sf001}/score_summaries.parquet").count(), 4)
+    assert run_launch(spark, {"run_id": 8, "direction": "exprot", "dataset_path": "x"}, registry, out, queue).isEmpty()
+    # The card transactions hold nulls in fields that the strict layout requires.
+    failed = run_launch(spark, {"run_id": 10, "export_mode": "export_records_count", "schema_name": "dth_sv_cardtrans_ibmmq_null",
+                                "dataset_path": f"{sf001}/card_transactions.parquet"}, registry, out, queue).first()
+    assert (failed.job, failed.failed, failed.rows, failed.messages) == ("export_records_count", True, 0, 0)
     with pytest.raises(ValueError):
         run_launch(spark, {"run_id": 9, "dataset_path": "x", "password": "made-up"}, registry, out, queue)

@@ -24,12 +24,17 @@ def queue(spark, payloads):
     return spark.createDataFrame([(i, f"m{i}", "CARD.TRANS.IN", dt.datetime(2026, 3, 2), p) for i, p in enumerate(payloads)], MESSAGES)
 
 
-def test_import_launches_take_the_next_messages(spark):
+def import_launches(spark, *run_ids):
+    """Launches that import at most three messages each, and the registry of their layout."""
     registry = spark.createDataFrame(REGISTRY, "schema_name string, position int, field_name string, field_type string, nullable boolean")
     names = [c.split()[0] for c in LAUNCH_COLUMNS.split(", ")]
     rows = [{"run_id": i, "launched_at": dt.datetime(2026, 3, 2, i), "direction": "import", "schema_name": "cards",
-             "target_field": "HPAN", "max_num_records": 3} for i in (1, 2, 3, 4)]
-    launches = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LAUNCH_COLUMNS)
+             "target_field": "HPAN", "max_num_records": 3} for i in run_ids]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LAUNCH_COLUMNS), registry
+
+
+def test_import_launches_take_the_next_messages(spark):
+    launches, registry = import_launches(spark, 1, 2, 3, 4)
     messages = queue(spark, [json.dumps({"HPAN": f"k{i}"}) for i in range(8)])
     out = work_dir(spark, "launches")
     first = run_import_launches(spark, launches.where("run_id < 3"), registry, out, messages).collect()
@@ -38,6 +43,26 @@ def test_import_launches_take_the_next_messages(spark):
         (0, 2, 3), (3, 5, 3), (6, 7, 2), (None, None, 0)]
 
 
+def test_a_stopped_launch_is_redone_with_the_same_messages(spark, monkeypatch):
+    launches, registry = import_launches(spark, 1, 2, 3)
+    messages = queue(spark, [json.dumps({"HPAN": f"k{i}"}) for i in range(12)])
+    out = work_dir(spark, "stopped")
+    import_all = inbound.import_messages
+
+    def stops(found, layout, target, key_field):
+        if target.run_id == 2:
+            raise RuntimeError("stopped")
+        return import_all(found, layout, target, key_field)
+
+    monkeypatch.setattr(inbound, "import_messages", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_import_launches(spark, launches, registry, out, messages)
+    monkeypatch.undo()
+    # The second launch has its old messages, the others go on after all those given out.
+    again = run_import_launches(spark, launches, registry, out, messages).collect()
+    assert [(r.run_id, r.first_offset, r.last_offset) for r in again] == [(1, 9, 11), (2, 3, 5), (3, None, None)]
+
+
 def test_every_malformed_xml_message_is_quarantined(spark):
     bodies = [b"<T><HPAN>a</HPAN><RESP>7</RESP></T>", b"<T><HPAN>a</HPAN>", b"<T><HPAN>a</HPAN><HPAN>b</HPAN></T>",
               b"<T><HPAN>\xff</HPAN></T>", b"<T><HPAN>a</HPAN><RESP>" + b"9" * 5000 + b"</RESP></T>",
