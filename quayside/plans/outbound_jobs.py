@@ -20,6 +20,7 @@ from quayside.functions.charset import repaired_utf8
 from quayside.layouts import CARD_LAYOUT, SCORE_LAYOUT, Layout, read_layouts
 from quayside.operators.conform import fail_on_missing_required
 from quayside.plans import export as E
+from quayside.sinks.channel import FolderChannel, send_through
 from quayside.sinks.outbound import read_message_table, send_to_table
 from quayside.session import table_path, work_dir
 
@@ -98,13 +99,12 @@ def reconcile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def send_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the score messages as run 1, resend run 1, then send run 2: one row per message and run."""
+    """Send the score messages as run 1, resend run 1, then send run 2: one row per delivered message."""
     messages = _score_messages(spark, tables_dir, SCORE_EXPORT)
-    table = work_dir(spark, "send_messages")
-    send_to_table(messages, table, run_id=1)
-    send_to_table(messages, table, run_id=1)  # a replay replaces run 1 instead of doubling it
-    send_to_table(messages, table, run_id=2)
-    return read_message_table(spark, table).select("run_id", "shard", "batch", "payload")
+    channel = FolderChannel(work_dir(spark, "send_messages"))
+    for run_id in (1, 1, 2):  # a replay replaces run 1 instead of doubling it
+        send_through(channel, messages, run_id)
+    return channel.delivered(spark)
 
 
 def export_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

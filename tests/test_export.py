@@ -297,31 +297,6 @@ def X_has_illegal(payload: str) -> bool:
     return bool(re.search(r"&#x(?:[0-8]|b|c|e|f|1[0-9a-f]);", payload))
 
 
-def test_sender_receives_dedup_keys(spark, sf001, tmp_path):
-    from quayside.sinks.outbound import send_with
-
-    folder = str(tmp_path)
-
-    def factory():
-        import os
-        import uuid
-
-        def send(rows):
-            with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
-                for run_id, shard, batch, payload in rows:
-                    f.write(f"{run_id}\t{shard}\t{batch}\t{len(payload)}\n")
-
-        return send
-
-    msgs = J.export_data(spark, sf001)
-    send_with(msgs, 5, factory)
-    import os
-
-    lines = [line.split("\t") for name in os.listdir(folder) for line in open(os.path.join(folder, name))]
-    keys = sorted((int(a), int(b), int(c)) for a, b, c, _ in lines)
-    assert keys == sorted((5, r.shard, r.batch) for r in msgs.collect())
-
-
 def test_conform_fail_mode(spark):
     from quayside.operators.conform import conform
 
