@@ -18,6 +18,7 @@ from quayside.plans.inbound_jobs import CARD_QUEUE, KEY_FIELD
 from quayside.plans.outbound_jobs import layout_of
 from quayside.session import table_path, work_dir
 from quayside.streaming import imports as S
+from quayside.streaming.panes import PaneImport
 
 # Rows that a timed import reads before it looks at the clock again.
 PANE_ROWS = 10_000
@@ -51,16 +52,17 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imp.read(spark, "quarantine").select("msg_offset", "message_id", "sent_at", "payload", "reason")
 
 
-def processing_time_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streamed card import cut into panes, one output set per trigger firing.
+def processing_time_panes(spark: SparkSession, tables_dir: str, seconds: float = 600) -> DataFrame:
+    """The streamed card import cut into panes that close ten minutes after their first message, or when full.
 
-    In service the trigger fires every ten minutes; here the stream is run
-    over everything available, each micro-batch being one pane.
+    One row for each pane: the messages it read and landed, its offsets, and when it opened and closed.
     """
-    imp, stream = _card_import(spark, tables_dir, "processing_time_panes", PANE_ROWS)
-    imp.run_available(stream)
-    return imp.read(spark, "panes").select(
-        "batch_id", "messages_read", "rows_written", "rows_empty_key", "rows_invalid", "first_offset", "last_offset")
+    rows = S.StreamImport(layout_of(spark, tables_dir, CARD_LAYOUT), work_dir(spark, "processing_time_panes"), run_id=1, key_field=KEY_FIELD)
+    queue = spark.read.parquet(table_path(tables_dir, "queue_messages")).where(F.col("queue_name") == CARD_QUEUE)
+    panes = PaneImport(rows, seconds, PANE_ROWS)
+    panes.run_available(queue)
+    return rows.read(spark, "panes").join(panes.clock(spark), F.col("batch_id") == F.col("pane")).select(
+        "pane", "opened_at", "closed_at", "messages_read", "rows_written", "rows_empty_key", "rows_invalid", "first_offset", "last_offset")
 
 
 def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60.0) -> DataFrame:

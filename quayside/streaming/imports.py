@@ -88,7 +88,8 @@ class StreamImport:
     def lateness_state_path(self) -> str:
         return f"{self.out_dir}/_lateness_state"
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one batch of messages; the same ``batch_id`` again replaces what it landed."""
         spark = batch.sparkSession
         carried = None
         source = None
@@ -146,10 +147,10 @@ class StreamImport:
         return self.ranges.ticks(messages.sparkSession)
 
     def _write_range(self, tick: DataFrame, batch_id: int) -> None:
-        self._write_batch(spread_for_decoding(self.ranges.messages(self.table, batch_id)), batch_id)
+        self.write(spread_for_decoding(self.ranges.messages(self.table, batch_id)), batch_id)
 
     def start(self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None):
-        writer = stream.writeStream.foreachBatch(self._write_range if self.ranges else self._write_batch).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.foreachBatch(self._write_range if self.ranges else self.write).option("checkpointLocation", self.checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         return writer.trigger(**(trigger or {"processingTime": "10 minutes"})).start()

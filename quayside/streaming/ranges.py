@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PLAN = "range_id long, after_offset long, upto_offset long"
+# In place of a range's number: nothing more is planned for now.
+END = -1
 
 
 class OffsetRanges:
@@ -26,7 +28,7 @@ class OffsetRanges:
 
     def planned(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.schema(PLAN).parquet(self.folder)
+            return spark.read.schema(PLAN).parquet(self.folder).where(F.col("range_id") != END)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -57,13 +59,19 @@ class OffsetRanges:
         """One file for each range: the stream takes one file at a time."""
         spark.createDataFrame(ranges, PLAN).coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(self.folder)
 
-    def ticks(self, spark: SparkSession) -> DataFrame:
-        """A stream with one micro-batch for each planned range."""
-        return spark.readStream.schema(PLAN).option("maxFilesPerTrigger", 1).parquet(self.folder)
+    def end(self, spark: SparkSession) -> None:
+        """Tell the stream that no ranges follow for now."""
+        self._add(spark, [(END, None, None)])
 
-    def messages(self, table: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of ``table`` that micro-batch ``batch_id`` reads. Batches take the ranges in order, whichever file woke them."""
-        own = self.planned(table.sparkSession).where(F.col("range_id") == batch_id).first()
-        if own is None:
-            return table.where(F.lit(False))
+    def ticks(self, spark: SparkSession, per_trigger: int = 1) -> DataFrame:
+        """A stream of the planned ranges, by default with one micro-batch for each."""
+        return spark.readStream.schema(PLAN).option("maxFilesPerTrigger", per_trigger).parquet(self.folder)
+
+    def messages(self, table: DataFrame, first: int, last: int | None = None) -> DataFrame:
+        """The rows of ``table`` in the ranges ``first`` to ``last`` (only ``first`` by default).
+
+        A micro-batch takes the range of its own number, so ranges are read in order, whichever file woke it.
+        """
+        own = self.planned(table.sparkSession).where(F.col("range_id").between(first, first if last is None else last)).agg(
+            F.min("after_offset").alias("after_offset"), F.max("upto_offset").alias("upto_offset")).first()
         return table.where((F.col("msg_offset") > own["after_offset"]) & (F.col("msg_offset") <= own["upto_offset"]))
