@@ -88,8 +88,13 @@ class StreamImport:
     def lateness_state_path(self) -> str:
         return f"{self.out_dir}/_lateness_state"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one batch of messages; the same ``batch_id`` again replaces what it landed."""
+    def write(self, batch: DataFrame, batch_id: int | None) -> None:
+        """Land one batch of messages; the same ``batch_id`` again replaces what it landed.
+
+        None lands several batches at once: each message then has its own in a column ``batch_id``.
+        """
+        if batch_id is None and self.drop_late:
+            raise ValueError("lateness needs one batch after another")
         spark = batch.sparkSession
         carried = None
         source = None
@@ -110,7 +115,8 @@ class StreamImport:
         cl = cl.withColumn("payload", F.when(is_invalid(), F.col("payload")))
         cl = cl.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stamp = [F.lit(self.run_id).cast("long").alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")]
+            number = F.col("batch_id") if batch_id is None else F.lit(int(batch_id))
+            stamp = [F.lit(self.run_id).cast("long").alias("run_id"), number.cast("long").alias("batch_id")]
             rows = cl.where(F.col("status") == "ok").select(
                 *[F.col(f.name) for f in self.layout.fields], *self.keep_columns, *stamp)
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -119,7 +125,7 @@ class StreamImport:
                 "msg_offset", "message_id", "sent_at", "payload", F.col("status").alias("reason"), *stamp)
             (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.quarantine_path))
-            pane = cl.agg(
+            pane = (cl.groupBy("batch_id") if batch_id is None else cl.groupBy()).agg(
                 F.count(F.lit(1)).alias("messages_read"),
                 F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("long").alias("rows_written"),
                 F.sum(F.when(F.col("status") == "empty_key", 1).otherwise(0)).cast("long").alias("rows_empty_key"),
@@ -127,7 +133,8 @@ class StreamImport:
                 F.sum(F.when(F.col("status") == "late", 1).otherwise(0)).cast("long").alias("rows_late"),
                 F.min("msg_offset").alias("first_offset"),
                 F.max("msg_offset").alias("last_offset"),
-            ).select("*", *stamp)
+            )
+            pane = pane.select(*[c for c in pane.columns if c != "batch_id"], *stamp)
             (pane.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.panes_path))
             if self.drop_late:
@@ -137,17 +144,17 @@ class StreamImport:
             if source is not None:
                 source.unpersist()
 
-    def in_offset_order(self, messages: DataFrame, rows_per_batch: int) -> DataFrame:
+    def in_offset_order(self, messages: DataFrame, rows_per_batch: int, most_rows: int | None = None) -> DataFrame:
         """The stream to start for importing the table ``messages`` in arrival order (see :mod:`quayside.streaming.ranges`).
 
-        Messages that arrive later are read by calling this and starting again.
+        With ``most_rows`` micro-batches grow from ``rows_per_batch`` rows to that number. Messages that arrive later are read by calling this and starting again.
         """
-        self.table, self.ranges = messages, OffsetRanges(f"{self.out_dir}/_ranges", rows_per_batch)
+        self.table, self.ranges = messages, OffsetRanges(f"{self.out_dir}/_ranges", rows_per_batch, most_rows)
         self.ranges.plan(messages)
         return self.ranges.ticks(messages.sparkSession)
 
     def _write_range(self, tick: DataFrame, batch_id: int) -> None:
-        self.write(spread_for_decoding(self.ranges.messages(self.table, batch_id)), batch_id)
+        self.write(spread_for_decoding(self.ranges.messages(self.table, tick, batch_id)), batch_id)
 
     def start(self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None):
         writer = stream.writeStream.foreachBatch(self._write_range if self.ranges else self.write).option("checkpointLocation", self.checkpoint)

@@ -6,7 +6,8 @@ then are its messages decoded and landed, as one set of files.
 
 No message passes through the streaming state. The stream carries ranges of offsets (see
 :mod:`quayside.streaming.ranges`), and the state holds the open pane's first range, the next range and the time
-it opened. The pane's rows are then read from the message table by their offsets, spread over all tasks.
+it opened. The rows of closed panes are then read from the message table by their offsets, spread over all tasks.
+Panes that close together, as those of a backlog do, are landed together, so small ones cost no job each.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLOSED = "pane long, first_range long, last_range long, opened_ms long, closed_ms long"
 _STATE = "pane long, first_range long, next_range long, opened_ms long"
-_RANGES_PER_TRIGGER = 1000
+_RANGES_PER_FILE, _FILES_PER_TRIGGER = 1000, 1000
+_ROWS_AT_ONCE = 1_000_000
 
 
 def closed_panes(ticks: DataFrame, seconds: float, full: int) -> DataFrame:
@@ -76,7 +78,8 @@ class PaneImport:
 
     def __init__(self, rows: StreamImport, seconds: float = 600, pane_rows: int = 1_000_000, ranges_per_pane: int = 10):
         self.rows, self.seconds, self.full = rows, seconds, ranges_per_pane
-        self.ranges = OffsetRanges(f"{rows.out_dir}/_ranges", max(1, pane_rows // ranges_per_pane))
+        self.ranges = OffsetRanges(f"{rows.out_dir}/_ranges", max(1, pane_rows // ranges_per_pane), ranges_per_file=_RANGES_PER_FILE)
+        self.at_once = max(1, _ROWS_AT_ONCE // pane_rows)
         self.messages: DataFrame | None = None
 
     def arrived(self, messages: DataFrame) -> int:
@@ -86,15 +89,21 @@ class PaneImport:
 
     def _land(self, closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
-        for pane in closed.orderBy("pane").toLocalIterator():
-            messages = self.ranges.messages(self.messages, pane["first_range"], pane["last_range"])
-            self.rows.write(spread_for_decoding(messages), pane["pane"])
-            (spark.createDataFrame([tuple(pane)], CLOSED).coalesce(1).write.mode("overwrite")
-             .parquet(f"{self.rows.out_dir}/clock/closed={pane['pane']}"))
+        panes = [tuple(p) for p in closed.orderBy("pane").collect()]  # a row for each pane
+        for i in range(0, len(panes), self.at_once):
+            group = panes[i:i + self.at_once]
+            messages = self.ranges.grouped_messages(self.messages, [pane[:3] for pane in group], "batch_id")
+            if len(group) < spark.sparkContext.defaultParallelism:
+                messages = spread_for_decoding(messages)
+            else:
+                messages = messages.repartition(len(group), "batch_id")  # one file for each pane
+            self.rows.write(messages, None)
+            (spark.createDataFrame(group, CLOSED).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.rows.out_dir}/clock/closed={group[0][0]}"))
 
     def start(self, trigger: dict | None = None):
         """Run until stopped, once messages have arrived; the trigger says how often the clock is looked at."""
-        panes = closed_panes(self.ranges.ticks(self.messages.sparkSession, _RANGES_PER_TRIGGER), self.seconds, self.full)
+        panes = closed_panes(self.ranges.ticks(self.messages.sparkSession, _FILES_PER_TRIGGER), self.seconds, self.full)
         return (panes.writeStream.outputMode("append").foreachBatch(self._land).option("checkpointLocation", self.rows.checkpoint)
                 .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 

@@ -52,3 +52,17 @@ def test_a_backlog_is_cut_into_full_panes(spark):
     found = rows.read(spark, "panes").orderBy("batch_id").collect()
     assert sum(p.rows_written for p in found) == 260 and len(found) == 4
     assert [p.first_offset for p in found] == [0, *[p.last_offset + 1 for p in found[:-1]]]
+
+
+def test_panes_of_a_backlog_are_landed_together(spark, monkeypatch):
+    rows = StreamImport(LAYOUT, work_dir(spark, "many-panes"), run_id=1)
+    writes = []
+    land = rows.write
+    monkeypatch.setattr(rows, "write", lambda *args: writes.append(1) or land(*args))
+    panes = PaneImport(rows, pane_rows=20, ranges_per_pane=2)
+    panes.run_available(messages(spark, 600))
+    found = rows.read(spark, "panes").orderBy("batch_id").collect()
+    assert len(found) >= 29 and len(writes) <= 2
+    assert [p.first_offset for p in found] == [0, *[p.last_offset + 1 for p in found[:-1]]]
+    landed = {r.batch_id: r["count"] for r in rows.read(spark, "rows").groupBy("batch_id").count().collect()}
+    assert landed == {p.batch_id: p.messages_read for p in found} and sum(landed.values()) == 600
