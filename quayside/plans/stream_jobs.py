@@ -20,8 +20,10 @@ from quayside.session import table_path, work_dir
 from quayside.streaming import imports as S
 from quayside.streaming.panes import PaneImport
 
-# Rows that a timed import reads before it looks at the clock again.
+# Rows of a full pane, and those that a timed import reads before it first looks at the clock.
 PANE_ROWS = 10_000
+# Rows that a timed import reads at most before it looks at the clock again.
+MOST_ROWS = 1_000_000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 64) -> DataFrame:
@@ -31,11 +33,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     return S.message_stream(spark, path[:-1] + "[" + path[-1] + "]", schema, files_per_trigger)
 
 
-def _card_import(spark: SparkSession, tables_dir: str, name: str, rows_per_batch: int = 1_000_000, **options):
+def _card_import(spark: SparkSession, tables_dir: str, name: str, rows_per_batch: int = MOST_ROWS, **options):
     """The card import and the stream that runs it over the queue in arrival order."""
     imp = S.StreamImport(layout_of(spark, tables_dir, CARD_LAYOUT), work_dir(spark, name), run_id=1, key_field=KEY_FIELD, **options)
     queue = spark.read.parquet(table_path(tables_dir, "queue_messages")).where(F.col("queue_name") == CARD_QUEUE)
-    return imp, imp.in_offset_order(queue, rows_per_batch)
+    return imp, imp.in_offset_order(queue, rows_per_batch, MOST_ROWS)
 
 
 def import_stream_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def import_time_capped(spark: SparkSession, tables_dir: str, seconds: float = 60
     """The streamed card import run for a fixed wall-clock time per run, resumed until drained.
 
     One row per run with the panes it committed; the pane at work when the
-    time is up is the run's last.
+    time is up is the run's last. Panes start small and grow, so a long queue
+    is not held up by the cost of starting each.
     """
     imp, stream = _card_import(spark, tables_dir, "import_time_capped", PANE_ROWS)
     seen: set[int] = set()

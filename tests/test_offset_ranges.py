@@ -59,3 +59,20 @@ def test_an_empty_queue_and_later_messages(spark):
     imp = importer(folder)
     imp.run_available(imp.in_offset_order(messages(spark, range(3)), 10))
     assert imp.read(spark, "rows").count() == 3
+
+
+def test_a_long_queue_takes_few_growing_batches(spark):
+    imp = StreamImport(LAYOUT, work_dir(spark, "growing"), run_id=1)
+    imp.run_available(imp.in_offset_order(messages(spark, range(1000)), 10, 400))
+    sizes = [p.messages_read for p in imp.read(spark, "panes").orderBy("batch_id").collect()]
+    assert sum(sizes) == 1000 and 4 < len(sizes) < 10
+    assert sizes[0] < 20 and 300 < max(sizes) <= 410
+
+
+def test_a_batch_that_gets_two_ranges_loses_nothing(spark):
+    imp = StreamImport(LAYOUT, work_dir(spark, "two-ranges"), run_id=1)
+    imp.in_offset_order(messages(spark, range(50)), 10)
+    imp.run_available(imp.ranges.ticks(spark, 2))
+    panes = imp.read(spark, "panes").orderBy("batch_id").collect()
+    assert sum(p.messages_read for p in panes) == 50 and len(panes) == 3
+    assert all(a.last_offset < b.first_offset for a, b in zip(panes, panes[1:]))
