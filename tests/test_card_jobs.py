@@ -65,3 +65,10 @@ def test_fields_that_producers_send(spark):
     assert {tuple(r) for r in rows} == {
         ("HPAN", "string", "string", 1, 0), ("HPAN", "number", "string", 1, 1), ("HPAN", "null", "string", 1, 0), ("hpan", "null", None, 1, 0),
         ("UTRNNO", "number", "long", 2, 1), ("UTRNNO", "boolean", "long", 1, 1), ("X", "array", None, 1, 0)}
+
+
+def test_fields_are_counted_before_they_are_shuffled(spark):
+    payloads = spark.range(3000).selectExpr("""'{"HPAN": 7, "RESP": null}' AS payload""").coalesce(1)
+    found = sent_fields(payloads, LAYOUT)
+    assert {(r.field, r.json_type, r.messages, r.misfits) for r in found.collect()} == {("HPAN", "number", 3000, 3000), ("RESP", "null", 3000, 0)}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # no row for each value
