@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.layouts import Layout
-from quayside.operators.decode import classify, is_invalid, spread_for_decoding
+from quayside.operators.decode import classify, is_invalid, spread_part
 from quayside.streaming.ranges import OffsetRanges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -154,7 +154,7 @@ class StreamImport:
         return self.ranges.ticks(messages.sparkSession)
 
     def _write_range(self, tick: DataFrame, batch_id: int) -> None:
-        self.write(spread_for_decoding(self.ranges.messages(self.table, tick, batch_id)), batch_id)
+        self.write(spread_part(self.ranges.messages(self.table, tick, batch_id)), batch_id)
 
     def start(self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None):
         writer = stream.writeStream.foreachBatch(self._write_range if self.ranges else self.write).option("checkpointLocation", self.checkpoint)

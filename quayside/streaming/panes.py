@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quayside.operators.decode import spread_for_decoding
+from quayside.operators.decode import spread_part
 from quayside.streaming.imports import StreamImport
 from quayside.streaming.ranges import END, OffsetRanges
 
@@ -94,7 +94,7 @@ class PaneImport:
             group = panes[i:i + self.at_once]
             messages = self.ranges.grouped_messages(self.messages, [pane[:3] for pane in group], "batch_id")
             if len(group) < spark.sparkContext.defaultParallelism:
-                messages = spread_for_decoding(messages)
+                messages = spread_part(messages)
             else:
                 messages = messages.repartition(len(group), "batch_id")  # one file for each pane
             self.rows.write(messages, None)

@@ -125,3 +125,13 @@ def test_a_run_done_again_replaces_everything_it_landed(spark):
     with pytest.raises(Exception, match="invalid message"):
         inbound.import_messages(messages, LAYOUT, inbound.ImportTarget(out, run_id=2, on_error="fail"))
     assert inbound.read_rows(spark, target, LAYOUT).count() == 1
+
+
+def test_all_tasks_decode_a_launch_whose_messages_lie_in_one_file(spark):
+    launches, registry = import_launches(spark, 1)
+    table, out = work_dir(spark, "many-files"), work_dir(spark, "spread")
+    files = 3 * spark.sparkContext.defaultParallelism
+    queue(spark, ['{"HPAN": "k"}'] * 3 * files).repartitionByRange(files, "msg_offset").write.parquet(table)
+    (done,) = run_import_launches(spark, launches, registry, out, spark.read.parquet(table)).collect()
+    landed = spark.read.parquet(f"{out}/imports/1/{done.last_offset}/rows")
+    assert done.rows_written == 3 and len(landed.inputFiles()) > 1
