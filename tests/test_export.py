@@ -14,6 +14,7 @@ from quayside.functions import xml as X
 from quayside.layouts import Layout
 from quayside.operators.batching import batch_fragments, expand_weighted, weigh_by_shard
 from quayside.plans import export as E
+from quayside.plans import launches
 from quayside.plans import outbound_jobs as J
 from quayside.session import work_dir
 from quayside.sources.files import write_avro
@@ -332,3 +333,32 @@ def test_session_sends_nothing_after_a_failed_data_send(spark):
     with pytest.raises(Exception, match="required field transaction_scores"):
         E.ExportSession(spark, table, run_id=1).send(df, opts, SCORE)
     assert not os.path.exists(f"{table}/run_id=1/kind=count") and not os.path.exists(f"{table}/run_id=1/kind=final")
+
+
+def test_runs_sent_together_have_the_messages_they_have_alone(spark):
+    texts = [None, "", "null", "a,b", "<x> & 'y'", "tab\t", *["hot"] * 40, *[f"v{i}" for i in range(60)]]
+    records = spark.createDataFrame([(t, i % 3) for i, t in enumerate(texts)], "name string, part int")
+    runs = {1: E.ExportOptions("name", 3, 7, "root"), 2: E.ExportOptions("name", 1, 100, "all", "content"),
+            3: E.ExportOptions("part", 5, 2, "root", "p"), 4: E.ExportOptions("name", 3, 7, "root", "tag")}
+    together = sorted(tuple(r) for r in E.export_runs(records, runs).collect())
+    assert together == sorted((run, *r) for run, options in runs.items() for r in E.export_messages(records, options).collect())
+
+
+def test_export_launches_of_one_dataset_are_sent_by_one_job(spark, monkeypatch):
+    data, out = work_dir(spark, "one-dataset"), work_dir(spark, "launches")
+    registry = spark.createDataFrame([("cards", 1, "HPAN", "string", False)],
+                                     "schema_name string, position int, field_name string, field_type string, nullable boolean")
+    spark.createDataFrame([(f"k{i}",) for i in range(10)], "HPAN string").write.parquet(data)
+    rows = [(i, None, "export", mode, "parquet", "cards", data, "HPAN", None, 2, 3, root, None)
+            for i, mode, root in [(1, "export_data", "r"), (2, "export_data", "s"), (2, "export_data", "s"), (3, "final", "r"),
+                                  (4, "export_records_count", "r"), (5, "export_data", "r")]]
+    sent, jobs = launches.send_runs_to_table, []
+    monkeypatch.setattr(launches, "send_runs_to_table", lambda messages, table, kind: (jobs.append(kind), sent(messages, table, kind)))
+    queue = spark.createDataFrame([], "msg_offset long, message_id string, sent_at timestamp, payload string")
+    done = launches.run_launches(spark, spark.createDataFrame(rows, launches.LAUNCH_COLUMNS), registry, lambda r: r["dataset_path"], out, queue)
+    found = [tuple(r) for r in done.collect()]
+    assert [r[:4] for r in found] == [(1, "export_data", False, 10), (2, "export_data", False, 10), (2, "export_data", False, 10),
+                                      (3, "export_final_marker", False, 0), (4, "export_records_count", False, 10), (5, "export_data", False, 10)]
+    assert all(4 <= r[4] <= 5 for r in found if r[1] == "export_data")
+    # The launch that comes twice is sent again on its own.
+    assert sorted(jobs) == ["count", "data", "data", "final"]
