@@ -12,15 +12,19 @@ many documents stop costing anything after the first batches.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.llm.tables import WHITE_SPACE, free_names, lower_ascii, saved, trimmed
+from quayside.llm.tables import WHITE_SPACE, free_names, saved
 from quayside.session import table_path
 
+_WHITE = WHITE_SPACE.encode()
+
 
 class LineRuns:
     """Runs of (key, docs, keeper), sorted by key, in levels of growing size."""
@@ -58,18 +62,33 @@ class LineRuns:
             self._place(level + 1, self._merge(full))
 
 
+def _comparable(text: bytes) -> list[bytes]:
+    """The lines of a text without white space at their ends and with A-Z lower-cased."""
+    return [line.strip(_WHITE) for line in text.lower().split(b"\n")]
+
+
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, key) of each document's distinct lines of ``min_chars`` characters and more."""
-    line = lower_ascii(trimmed(F.col("line")))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.split("text", "\n", -1)).alias("line"))
-            .select("doc_id", line.alias("line")).where(F.length("line") >= min_chars)
-            .select("doc_id", F.unhex(F.md5("line")).alias("key")).distinct())
+
+    def long_enough(line: bytes) -> bool:
+        return len(line) >= min_chars and (line.isascii() or len(line.decode(errors="replace")) >= min_chars)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                own = {hashlib.md5(line).digest() for line in _comparable(text or b"") if long_enough(line)}
+                ids.extend([doc_id] * len(own))
+                keys.extend(own)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "key"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        keyed, "doc_id long, key binary").distinct()
 
 
 @F.pandas_udf(StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def _without(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     out = []
-    white = WHITE_SPACE.encode()
     for whole, keys in zip(text, dropped, strict=True):
         whole = whole or ""
         lines = whole.count("\n") + 1
@@ -77,7 +96,8 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
             out.append((whole, lines, 0))
             continue
         keys = set(keys)
-        kept = [x for x in whole.split("\n") if hashlib.md5(x.encode().strip(white).lower()).digest() not in keys]
+        kept = [x for x, line in zip(whole.split("\n"), _comparable(whole.encode()), strict=True)
+                if hashlib.md5(line).digest() not in keys]
         out.append(("\n".join(kept), lines, lines - len(kept)))
     return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 

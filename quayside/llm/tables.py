@@ -1,4 +1,4 @@
-"""Tables kept between the steps of a job, and small text expressions shared by the operators."""
+"""Tables kept between the steps of a job, and small helpers shared by the operators."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quayside.session import work_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -33,16 +32,6 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return free
 
 
-def lower_ascii(text: Column) -> Column:
-    """A-Z lower-cased; every other character as it is."""
-    return F.translate(text, UPPER, LOWER)
-
-
-def trimmed(text: Column) -> Column:
-    """Without ASCII white space at both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """``rows`` with a column ``name``, each row's place in ``order``, from 0.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import near_duplicates
-from quayside.llm.line_dedup import without_repeated_lines
+from quayside.llm.line_dedup import line_keys, without_repeated_lines
 from quayside.llm.near_duplicates import near_duplicate_classes
 from tests.llm.helpers import documents, words
 
@@ -97,3 +98,13 @@ def test_lines_shared_by_three_documents_stay_in_the_last(spark):
 def test_two_documents_keep_their_common_line(spark):
     docs = documents(spark, [(i, "a line that two documents have") for i in (4, 4, 9)])
     assert {r.n_dropped for r in without_repeated_lines(docs).collect()} == {0}
+
+
+def test_line_keys_are_made_from_bytes(spark, capsys):
+    docs = documents(spark, ["\t Ä Line of 20 characters \r\nä line of 20 characters\nÄ LINE OF 20 characters", "é" * 19 + "\n" + "é" * 20, None, ""])
+    keys = line_keys(docs, 20)
+    lines = [(0, "Ä line of 20 characters"), (0, "ä line of 20 characters"), (1, "é" * 20)]
+    assert sorted((r.doc_id, bytes(r.key)) for r in keys.collect()) == sorted((i, hashlib.md5(x.encode()).digest()) for i, x in lines)
+    # Replacing letters one by one took most of the time.
+    keys.explain()
+    assert "translate(" not in capsys.readouterr().out
