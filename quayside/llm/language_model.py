@@ -1,25 +1,19 @@
 """Log-probabilities of texts under an n-gram model with deleted interpolation.
 
-A text is a row of tokens: its words, then an end, which also counts as the token before
-the text. Two levels of maximum-likelihood estimates are mixed.
-
-*Words*. The most frequent tokens are symbols of their own, all others share one. The next
-symbol follows from the one before it. A word of the shared symbol follows from its count, or
-from its spelling (each letter after the two before it), which knows words that no training
-text has.
-
-*Phrases*. A phrase goes up to the next rare word or the end. It is either one that followed
-the same rare word before, by its share there, or is made of words as above.
+A text is a row of tokens: its words, then an end, which also counts as both tokens before
+the text. Every token is rated by the two tokens before it. Four estimates are mixed: its
+share after these two, its share after the last one, its share of all tokens, and for words
+the spelling (each letter after the two before it), which knows words that no training text has.
 
 The weight of each estimate depends on how often its context was seen (buckets of
 powers of two). Weights are learned by expectation-maximisation on held-out counts: a tenth
 of the training texts is deleted from the counts, and the weights make these texts
 likeliest.
 
-All counts cover the whole corpus and stay in distributed tables. Texts are scored in
-blocks of about ``BLOCK_BYTES``: a block asks for the counts of the distinct rare words and
-phrases that it holds, so no task grows with the corpus. Tables that every task gets have a
-fixed largest size.
+All words, pairs and triples of the corpus are counted. Texts are dealt into blocks of about
+``BLOCK_BYTES``. A block sends its distinct keys and their counts to the tasks that each sum
+up a range of keys, and gets the sums back in the order of its keys, so no task grows with
+the corpus. Keys travel as packed rows of numbers.
 """
 
 from __future__ import annotations
@@ -37,13 +31,11 @@ from quayside.llm.tables import saved
 from quayside.llm.wordhash import mix, text_bytes, words_of
 from quayside.session import table_path
 
-SYMBOL_SHARE = 0.001  # of all tokens, for a symbol of its own: 1,000 at most
-COMMON_SHARE, COMMON_COUNT = 1e-6, 30  # for a word that no phrase ends at: a million at most
 BLOCK_BYTES = 12_000_000
 SLICE_BYTES = 2_000_000
 ROWS_AT_ONCE = 1_000_000
-# Keys of words are even, keys of phrases odd; an end is the word 0.
-_PHRASE = np.uint64(1)
+# Keys of pairs and triples have 48 bits: of ten billion, an unseen one meets another's key once in 28,000 times.
+_LONG_KEY = np.uint64(0xFFFFFFFFFFFF0000)
 # Letters, digits and 27 groups of other bytes; the last sign is the end of a word.
 _SIGN = np.array([b - 97 if 97 <= b <= 122 else b - 22 if 48 <= b <= 57 else 36 + b % 27 for b in range(256)])
 _SIGNS, _WORD_END = 64, 63
@@ -154,61 +146,46 @@ def spelled_log2(spelled: list[bytes], table: np.ndarray) -> np.ndarray:
 # Tokens of texts.
 
 
-def _found(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each key in the sorted array ``known``, -1 for others."""
-    if not len(known):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, at, -1)
-
-
-@dataclass
-class Frequent:
-    """Keys of the tokens that are symbols and of the common words with their counts (all, without held-out texts), in order."""
-
-    symbols: np.ndarray
-    common: np.ndarray
-    count: np.ndarray
-    left: np.ndarray
-
-
 @dataclass
 class Tokens:
-    """The tokens of some texts and their phrases.
-
-    ``word`` and ``symbol`` belong to tokens, ``phrase``, ``before`` (the last token of the phrase
-    before) and ``start`` to phrases; ``bounds`` and ``phrases`` say where each text has its own.
-    """
+    """Keys of the tokens of some texts (an end is 0), of the pairs and of the triples that end at each; text i has ``bounds[i]:bounds[i+1]``."""
 
     word: np.ndarray
-    symbol: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
     bounds: np.ndarray
-    phrase: np.ndarray
-    before: np.ndarray
-    start: np.ndarray
-    phrases: np.ndarray
 
 
-def tokens_of(texts: pa.Array, frequent: Frequent) -> Tokens:
+def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
+    """For each token the value of the one before it, ``start`` for the first ones of texts."""
+    out = np.concatenate([values[:1], values[:-1]])
+    out[first] = start
+    return out
+
+
+def tokens_of(texts: pa.Array) -> Tokens:
     words = words_of(texts)
     bounds = words.bounds + np.arange(len(texts) + 1)
-    word = np.insert(words.hashes & ~_PHRASE, words.bounds[1:], 0)
-    symbol = _found(word, frequent.symbols)
-    ends = _found(word, frequent.common) < 0
-    ends[bounds[1:] - 1] = True
-    last = np.flatnonzero(ends)
-    start = np.concatenate([[0], last[:-1] + 1])
-    place = np.arange(len(word)) - np.repeat(start, last - start + 1)
-    before = np.concatenate([[np.uint64(0)], word[last[:-1]]])
-    spelled = np.add.reduceat(mix(word + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), start)
-    return Tokens(word, np.where(symbol < 0, len(frequent.symbols), symbol), bounds, mix(spelled + before * np.uint64(3)) | _PHRASE,
-                  before, start, np.searchsorted(last, bounds))
+    word = np.insert(words.hashes, words.bounds[1:], 0)
+    pair = mix(_before(word, bounds[:-1], 0) * np.uint64(3) + word)
+    triple = mix(_before(pair, bounds[:-1], 1) * np.uint64(5) + word)
+    return Tokens(word, pair & _LONG_KEY, triple & _LONG_KEY, bounds)
+
+
+def _numbers_packed(values: np.ndarray) -> bytes:
+    """64-bit numbers compressed byte by byte, as their high bytes are mostly equal."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _numbers(packed: bytes, size: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, size).T).view(np.uint64).ravel()
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
     """Keys of the distinct words in order, the place of each word among them, their spellings, and each text's bounds."""
     words, (data, _) = words_of(texts), text_bytes(texts)
-    keys, first, place = np.unique(words.hashes & ~_PHRASE, return_index=True, return_inverse=True)
+    keys, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
     spelled = [data[a:b].tobytes().lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
     return keys, place, spelled, words.bounds
 
@@ -264,27 +241,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return _summed(docs, count, "word binary")
 
 
-def phrase_counts(docs: DataFrame, frequent: Frequent) -> DataFrame:
-    """(key, n, held) of every different phrase after its rare word in the training texts.
-
-    Pairs of neighbouring symbols are counted too, under the negative number -1 - (first * symbols + second).
-    """
-    symbols = len(frequent.symbols) + 1
-
-    def count(texts: pa.Array, flags: np.ndarray) -> pa.Table:
-        tokens, keys, sums = tokens_of(texts, frequent), [], []
-        before = np.concatenate([[_found(np.zeros(1, np.uint64), frequent.symbols)[0] % symbols], tokens.symbol[:-1]])
-        for own, bounds in (((tokens.phrase >> np.uint64(1)).view(np.int64), tokens.phrases),
-                            (-1 - (before * symbols + tokens.symbol), tokens.bounds)):
-            distinct, place = np.unique(own, return_inverse=True)
-            keys.append(distinct)
-            sums.append(_sums(place, flags, bounds, len(distinct)))
-        n, held = np.concatenate(sums, axis=1)
-        return pa.table({"key": np.concatenate(keys), "n": n, "held": held}).filter(pa.array(n > 0))
-
-    return _summed(docs, count, "key long")
-
-
 def learned_spelling(words: DataFrame) -> np.ndarray:
     """:func:`spelling_table` of the different words in ``words``. Words that only held-out texts have are held out."""
 
@@ -306,77 +262,133 @@ def learned_spelling(words: DataFrame) -> np.ndarray:
     return spelling_table(*table.reshape(2, _SIGNS, _SIGNS, _SIGNS))
 
 
-def keyed(words: DataFrame) -> DataFrame:
-    """(key, n, held) for (word, n, held)."""
+def weight_of_counts(words: DataFrame, spelling: np.ndarray, left: int) -> float:
+    """How much a word's share of the ``left`` words counts against its spelling, by the held-out part of (word, n, held)."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = words_of(batch.column(0).cast(pa.string())).hashes & ~_PHRASE
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(1), batch.column(2)], ["key", "n", "held"])
+            n, held = (batch.column(i).to_numpy() for i in (1, 2))
+            with np.errstate(divide="ignore"):
+                ratio = np.log2((n - held) / left) - spelled_log2(batch.column(0).to_pylist(), spelling)
+            yield pa.RecordBatch.from_arrays([pa.array(_in_steps(ratio)), pa.array(held)], ["steps", "n"])
 
-    return words.select("word", "n", "held").mapInArrow(hashed, "key long, n long, held long")
+    rows = words.where("held > 0").select("word", "n", "held").mapInArrow(compare, "steps long, n long").groupBy("steps").agg(
+        F.sum("n").alias("n")).collect()  # a row for each step at most
+    steps, n = np.array(rows, dtype=float).reshape(-1, 2).T
+    return float(learned_weights(np.zeros(len(n), dtype=np.int64), 2.0 ** (steps / _STEPS), n)[0])
+
+
+def summed_keys(blocks: DataFrame, parts: int) -> DataFrame:
+    """(block, single, part, size, n, left): how often training texts have each distinct key of a block, in order.
+
+    ``single`` tells words from pairs and triples, ``part`` is one of ``parts`` ranges of keys, and
+    ``left`` (for held-out blocks only) leaves held-out texts out. A block's texts have equal flags.
+    """
+    starts = np.array([i * 2 ** 64 // parts for i in range(parts)], dtype=np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        found = [tokens_of(texts) for _, texts in _unpacked(table)]
+        block, trained, held = (table[c][0].as_py() for c in ("block", "trained", "held_part"))
+        rows = []
+        for single, keys in ((True, [t.word for t in found]), (False, [k for t in found for k in (t.pair, t.triple)])):
+            keys = np.sort(np.concatenate(keys))
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            times = np.diff(np.append(first, len(keys))) * int(trained)
+            keys = keys[first]
+            cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+            rows += [(part, block, held, single, b - a, _numbers_packed(np.diff(keys[a:b], prepend=np.uint64(0))), _numbers_packed(times[a:b]))
+                     for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return pa.table(dict(zip(("part", "block", "held", "single", "size", "keys", "times"), map(list, zip(*rows)))))
+
+    def add(table: pa.Table) -> pa.Table:
+        sizes, held = table["size"].to_pylist(), table["held"].to_numpy()
+        keys = np.concatenate([np.cumsum(_numbers(k.as_py(), n), dtype=np.uint64) for k, n in zip(table["keys"], sizes)])
+        times = np.concatenate([_numbers(t.as_py(), n) for t, n in zip(table["times"], sizes)])
+        distinct, place = np.unique(keys, return_inverse=True)
+        n = np.bincount(place, weights=times, minlength=len(distinct)).astype(np.int64)
+        left = n - np.bincount(place, weights=times * np.repeat(held, sizes), minlength=len(distinct)).astype(np.int64)
+        places = np.split(place, np.cumsum(sizes)[:-1])
+        return table.select(["block", "single", "part", "size"]).append_column(
+            "n", pa.array([_numbers_packed(n[p]) for p in places], pa.binary())).append_column(
+            "left", pa.array([_numbers_packed(left[p]) if h else None for p, h in zip(places, held)], pa.binary()))
+
+    return blocks.groupBy("block").applyInArrow(
+        count, "part long, block long, held boolean, single boolean, size long, keys binary, times binary").groupBy("single", "part").applyInArrow(
+        add, "block long, single boolean, part long, size long, n binary, left binary")
 
 
-def frequent_tokens(words: DataFrame, tokens: int) -> Frequent:
-    """Symbols and common words of the keyed table ``words``, both bounded by their share of all tokens."""
-    rows = words.where(F.col("n") >= max(COMMON_COUNT, COMMON_SHARE * tokens)).toArrow()
-    keys = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, n, held = keys[order], rows["n"].to_numpy()[order], rows["held"].to_numpy()[order]
-    symbols = np.concatenate([np.zeros(1, np.uint64), keys[n >= SYMBOL_SHARE * tokens]])  # an end is always one
-    return Frequent(symbols, keys, n, n - held)
+@dataclass
+class Estimates:
+    """For the tokens of some texts: the count of each, log2 of its probability by itself, and for the one and the two tokens before
+    it how often these were seen and its share after them."""
+
+    bounds: np.ndarray
+    count: np.ndarray
+    alone: np.ndarray
+    seen: tuple[np.ndarray, np.ndarray]
+    share: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
 class WordModel:
-    """log2 of each symbol's probability after another one, and what it takes to rate the words of the shared symbol."""
+    """What it takes to rate a token by itself."""
 
-    symbols: np.ndarray
     spelling: np.ndarray
     by_count: float  # weight of a word's share against its spelling
-    others: int  # how many tokens have the shared symbol
 
-    def log2(self, texts: pa.Array, tokens: Tokens, count: np.ndarray) -> np.ndarray:
-        """log2 of the probability of each token from its count."""
+    def estimates(self, table: pa.Table, sums: pa.Table, column: str, tokens: int, ends: int) -> Iterator[Estimates]:
+        """Estimates for slices of a block's texts by the ``column`` of :func:`summed_keys`."""
+        found = [tokens_of(texts) for _, texts in _unpacked(table)]
+        cuts = np.cumsum([len(t.word) for t in found])
+        sums = sums.sort_by("part")
+
+        def counts(keys: list[np.ndarray], single: bool) -> np.ndarray:
+            own = sums.filter(pa.compute.equal(sums["single"], single))
+            values = np.concatenate([_numbers(x.as_py(), n) for x, n in zip(own[column], own["size"].to_pylist())]).view(np.int64)
+            return values[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+
+        word = counts([t.word for t in found], True)
+        pair, triple = np.split(counts([t.pair for t in found] + [t.triple for t in found], False), 2)
+        bounds = [t.bounds for t in found]
+        del found
+        for (_, texts), own, to in zip(_unpacked(table), bounds, cuts.tolist()):
+            one, two, three = (x[to - own[-1]:to] for x in (word, pair, triple))
+            seen = _before(one, own[:-1], ends), _before(two, own[:-1], ends)
+            yield Estimates(own, one, self._alone(texts, one, tokens, ends), seen,
+                            (two / np.maximum(seen[0], 1), three / np.maximum(seen[1], 1)))
+
+    def _alone(self, texts: pa.Array, count: np.ndarray, tokens: int, ends: int) -> np.ndarray:
         _, place, spelled, bounds = _distinct_words(texts)
-        letters = np.insert(spelled_log2(spelled, self.spelling)[place], bounds[1:], 0)
+        letters = spelled_log2(spelled, self.spelling)[place]
+        last = bounds[1:] + np.arange(len(texts))
         with np.errstate(divide="ignore"):
-            share = np.log2(self.by_count * count / max(self.others, 1))
-        word = np.logaddexp2(share, np.log2(1 - self.by_count) + letters)
-        last = len(self.symbols) - 1
-        before = np.concatenate([[0], tokens.symbol[:-1]])
-        return self.symbols[before, tokens.symbol] + np.where(tokens.symbol == last, word, 0)
+            share = np.log2(self.by_count * np.delete(count, last) / max(tokens - ends, 1))
+        word = np.logaddexp2(share, np.log2(1 - self.by_count) + letters) + np.log2((tokens - ends + 1) / (tokens + 2))
+        return np.insert(word, bounds[1:], np.log2((ends + 1) / (tokens + 2)))
 
 
-def symbol_table(seen: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """log2 of each symbol's probability after each one, from counts ``[before, symbol]`` of all and of held-out texts."""
-    left = seen - held
-    share, share_left = ((x.sum(axis=0) + 1) / (x.sum() + len(x)) for x in (seen, left))
-    whole, whole_left = seen.sum(axis=1, keepdims=True), left.sum(axis=1, keepdims=True)
-    cases = (held > 0) & (whole_left > 0)
-    ratio = left / np.maximum(whole_left, 1) / share_left
-    weights = learned_weights(_bucket(np.broadcast_to(whole_left, held.shape)[cases]), ratio[cases], held[cases])
-    w = weights[_bucket(whole)] * (whole > 0)
-    return np.log2(w * seen / np.maximum(whole, 1) + (1 - w) * share)
+def _in_steps(ratio: np.ndarray) -> np.ndarray:
+    return np.round(_STEPS * np.clip(ratio, -_MOST, _MOST)).astype(np.int64)
 
 
-def weight_of_counts(words: DataFrame, spelling: np.ndarray, symbols: np.ndarray, left: int) -> float:
-    """How much a word's share of the ``left`` tokens counts against its spelling, by the held-out part of (word, n, held)."""
+def _mixed(share: np.ndarray, weight: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.logaddexp2(np.log2(weight * share), np.log2(1 - weight) + lower)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = words_of(batch.column(0).cast(pa.string())).hashes & ~_PHRASE
-            batch = batch.filter(pa.array(_found(keys, symbols) < 0))
-            n, held = (batch.column(i).to_numpy() for i in (1, 2))
-            with np.errstate(divide="ignore"):
-                ratio = np.log2((n - held) / left) - spelled_log2(batch.column(0).to_pylist(), spelling)
-            steps = np.round(_STEPS * np.clip(ratio, -_MOST, _MOST)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(held)], ["steps", "n"])
 
-    rows = words.where("held > 0").select("word", "n", "held").mapInArrow(compare, "steps long, n long").groupBy("steps").agg(
-        F.sum("n").alias("n")).collect()  # a row for each step at most
-    steps, n = np.array(rows, dtype=float).reshape(-1, 2).T
-    return float(learned_weights(np.zeros(len(n), dtype=np.int64), 2.0 ** (steps / _STEPS), n)[0])
+def context_weights(cases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket the weights of shares after one and after two tokens.
+
+    ``cases`` has for held-out tokens the buckets of both contexts (``seen1``, ``seen2``; -1 if unseen), how both shares
+    compare with the estimate of the token alone (``steps1``, ``steps2``), and ``n``.
+    """
+    seen1, seen2, steps1, steps2, n = (cases[c].to_numpy() for c in ("seen1", "seen2", "steps1", "steps2", "n"))
+    ratio1, ratio2 = 2.0 ** (steps1 / _STEPS), 2.0 ** (steps2 / _STEPS)
+    known = seen1 >= 0
+    after_one = learned_weights(seen1[known], ratio1[known], n[known])
+    weight = after_one[seen1] * known
+    known = seen2 >= 0
+    return after_one, learned_weights(seen2[known], (ratio2 / (weight * ratio1 + 1 - weight))[known], n[known])
 
 
 def scored(docs: DataFrame, trained: Column) -> DataFrame:
@@ -391,113 +403,72 @@ def scored(docs: DataFrame, trained: Column) -> DataFrame:
     held_part = trained & (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(10)) == 0)
     flagged = docs.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained"),
                           F.coalesce(held_part, F.lit(False)).alias("held_part"))
-    size, ends, held_ends = flagged.agg(
-        F.sum(F.octet_length("text")), F.count_if("trained"), F.count_if("held_part")).first()
+    flags = [(True, False), (True, True), (False, False)]
+    sizes = {(r.trained, r.held_part): r for r in flagged.groupBy("trained", "held_part").agg(
+        F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("texts")).collect()}
+    held_ends = sizes[True, True].texts if (True, True) in sizes else 0
+    ends = held_ends + (sizes[True, False].texts if (True, False) in sizes else 0)
     words = saved(word_counts(flagged), "words")
     seen, distinct, held = words.agg(F.sum("n"), F.count("*"), F.sum("held")).first()
     tokens, kinds = (seen or 0) + ends, distinct + (ends > 0)
-
-    by_key = saved(keyed(words), "word-keys")
-    frequent = frequent_tokens(by_key, tokens)
-    phrases = saved(phrase_counts(flagged, frequent), "phrases")
-    symbols = len(frequent.symbols) + 1
-    pairs = np.zeros((2, symbols * symbols))
-    for key, n, out in phrases.where("key < 0").collect():  # pairs of symbols, a million at most
-        pairs[:, -1 - key] = n, out
-    pairs = pairs.reshape(2, symbols, symbols)
-    others, held_others = (int(x[:, -1].sum()) for x in pairs)
+    left, left_ends = tokens - (held or 0) - held_ends, ends - held_ends
     spelling = learned_spelling(words)
-    model = WordModel(symbol_table(*pairs), spelling,
-                      weight_of_counts(words, spelling, frequent.symbols, max(others - held_others, 1)), others)
-    phrase_key = F.shiftleft("key", 1).bitwiseOR(F.lit(1)).alias("key")
-    counts = by_key.union(phrases.where("key >= 0").select(phrase_key, "n", "held"))
-
-    blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
+    model = WordModel(spelling, weight_of_counts(words, spelling, max(left - left_ends, 1)))
+
+    # Blocks of texts with equal flags.
+    block, blocks = F.lit(0), 0
+    for own in flags:
+        n = max(1, -(-(sizes[own].bytes or 0) // BLOCK_BYTES)) if own in sizes else 1
+        block = F.when((F.col("trained") == own[0]) & (F.col("held_part") == own[1]),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(n)) + blocks).otherwise(block)
+        blocks += n
     placed = _packed(flagged.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "trained", "held_part",
-                                    F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")))
-
-    def asked(table: pa.Table) -> pa.Table:
-        """The distinct keys of a block, but for common words, and whether only training texts have them."""
-        keys, trained = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-        for at, part in _unpacked(table):
-            own = tokens_of(part, frequent)
-            flags = table["trained"].slice(at, len(part)).to_numpy()
-            for found, bounds in ((own.word, own.bounds), (own.phrase, own.phrases)):
-                flag = np.repeat(flags, np.diff(bounds))
-                for value in (True, False):
-                    distinct = np.unique(found[flag == value])
-                    keys.append(distinct[_found(distinct, frequent.common) < 0])
-                    trained.append(np.full(len(keys[-1]), value))
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        inside = np.bincount(place, weights=~np.concatenate(trained), minlength=len(distinct)) == 0
-        return pa.table({"block": pa.array(np.full(len(distinct), table["block"][0].as_py())), "key": distinct.view(np.int64),
-                         "trained": inside})
-
-    def answered(rows: DataFrame, value: Column, use, schema: str) -> DataFrame:
-        """``use`` applied to each block of ``rows`` with the counts of its keys.
-
-        What training texts have was counted at least once, so for them a count of 1 needs no answer.
-        """
-        asking = rows.groupBy("block").applyInArrow(asked, "block long, key long, trained boolean")
-        answers = asking.join(counts.select("key", value.cast("int").alias("value")), "key").where(
-            F.col("value") > F.col("trained").cast("int"))
-        return rows.groupBy("block").cogroup(answers.select("block", "key", "value").groupBy("block")).applyInArrow(use, schema)
-
-    def estimates(table: pa.Table, answers: pa.Table, common: np.ndarray, ends: int):
-        """For slices of a block: tokens, their counts, and of phrases the context's count, their share there and log2 by words."""
-        keys = answers["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, values = keys[order], answers["value"].to_numpy()[order].astype(np.int64)
-
-        def count_of(own: np.ndarray, trained: np.ndarray) -> np.ndarray:
-            at, often = _found(own, keys), _found(own, frequent.common)
-            found = np.where(at >= 0, np.append(values, 0)[at], trained)
-            return np.where(own == 0, ends, np.where(often >= 0, np.append(common, 0)[often], found))
-
-        for at, part in _unpacked(table):
-            own = tokens_of(part, frequent)
-            trained = table["trained"].slice(at, len(part)).to_numpy()
-            count = count_of(own.word, np.repeat(trained, np.diff(own.bounds)))
-            trained = np.repeat(trained, np.diff(own.phrases))
-            whole = count_of(own.before, trained)
-            by_words = np.add.reduceat(model.log2(part, own, count), own.start)
-            yield own, count, whole, count_of(own.phrase, trained) / np.maximum(whole, 1), by_words
-
-    def compared(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """How much likelier the held-out phrases are as such than as words: (bucket of the context's count, steps, n)."""
+                                    block.cast("long").alias("block")))
+    sums = saved(summed_keys(placed, blocks), "key-sums")
+
+    def with_sums(rows: DataFrame, own: DataFrame, use, schema: str) -> DataFrame:
+        return rows.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(use, schema)
+
+    def compared(table: pa.Table, own: pa.Table) -> pa.Table:
+        span = int(2 * _STEPS * _MOST) + 1
+        codes = []
+        for e in model.estimates(table, own, "left", left, left_ends):
+            code = np.zeros(len(e.count), dtype=np.int64)
+            for seen, share in zip(e.seen, e.share):
+                with np.errstate(divide="ignore"):
+                    steps = _in_steps(np.log2(share) - e.alone) + span // 2
+                code = (code * 65 + np.where(seen > 0, _bucket(seen) + 1, 0)) * span + np.where(seen > 0, steps, 0)
+            codes.append(code)
+        code, n = np.unique(np.concatenate(codes), return_counts=True)
+        out = {"n": n}
+        for i in ("2", "1"):
+            code, out[f"steps{i}"] = np.divmod(code, span)
+            code, out[f"seen{i}"] = np.divmod(code, 65)
+            out[f"steps{i}"] = np.where(out[f"seen{i}"] > 0, out[f"steps{i}"] - span // 2, 0)
+            out[f"seen{i}"] = out[f"seen{i}"] - 1
+        return pa.table(out).select(["seen1", "seen2", "steps1", "steps2", "n"])
+
+    weights = np.full(64, 0.5), np.full(64, 0.5)
+    if held_ends and left > 0:
+        keys = ["seen1", "seen2", "steps1", "steps2"]
+        cases = with_sums(placed.where("held_part"), sums.where("left is not null"), compared, ", ".join(f"{k} long" for k in [*keys, "n"]))
+        weights = context_weights(cases.groupBy(*keys).agg(F.sum("n").alias("n")).toArrow())  # bounded by buckets and steps
+
+    def score(table: pa.Table, own: pa.Table) -> pa.Table:
         out = []
-        for _, _, whole, share, by_words in estimates(table, answers, frequent.left, ends - held_ends):
-            with np.errstate(divide="ignore"):
-                ratio = np.clip(np.log2(share) - by_words, -_MOST, _MOST)
-            out.append(np.stack([_bucket(whole), np.round(_STEPS * ratio).astype(np.int64)])[:, whole > 0])
-        (bucket, steps), n = np.unique(np.concatenate(out, axis=1), axis=1, return_counts=True)
-        return pa.table({"bucket": bucket, "steps": steps, "n": n})
-
-    by_phrase = np.full(64, 0.5)
-    if held_ends and tokens > (held or 0) + held_ends:
-        # A tenth of the texts is held out, so ten blocks of them together are as large as one of all texts.
-        sample = placed.where("held_part").withColumns({"block": F.floor(F.col("block") / 10), "trained": F.lit(False)})
-        cases = answered(sample, F.col("n") - F.col("held"), compared, "bucket long, steps long, n long")
-        rows = cases.groupBy("bucket", "steps").agg(F.sum("n")).collect()  # bounded by buckets and steps
-        bucket, steps, n = np.array(rows, dtype=np.int64).reshape(-1, 3).T
-        by_phrase = learned_weights(bucket, 2.0 ** (steps / _STEPS), n)
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
-        for own, count, whole, share, by_words in estimates(table, answers, frequent.count, ends):
-            weight = by_phrase[_bucket(whole)] * (whole > 0)
-            with np.errstate(divide="ignore"):
-                phrase = np.logaddexp2(np.log2(weight * share), np.log2(1 - weight) + by_words)
-            first = own.bounds[:-1]
-            base = np.add.reduceat(np.log10((count + 1) / (tokens + kinds + 1)), first)
-            out.append(np.stack([np.diff(own.bounds), np.add.reduceat((count > 0).astype(int), first), base,
-                                 np.add.reduceat(phrase, own.phrases[:-1]) * np.log10(2)]))
+        for e in model.estimates(table, own, "n", tokens, ends):
+            log2 = e.alone
+            for weight, seen, share in zip(weights, e.seen, e.share):
+                log2 = _mixed(share, weight[_bucket(seen)] * (seen > 0), log2)
+            first = e.bounds[:-1]
+            base = np.log10((e.count + 1) / (tokens + kinds + 1))
+            out.append(np.stack([np.diff(e.bounds), *(np.add.reduceat(x, first) for x in ((e.count > 0).astype(int), base, log2 * np.log10(2)))]))
         n, n_known, base, model_score = np.concatenate(out, axis=1)
         return pa.table({"doc_id": table["doc_id"], "n_tokens": n.astype(np.int64), "n_known": n_known.astype(np.int64),
                          "base_score": base, "score": model_score})
 
-    return answered(placed, F.col("n"), score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-                    ).withColumn("train_tokens", F.lit(tokens).cast("long"))
+    return with_sums(placed, sums, score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+                     ).withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,16 @@ def test_word_order_counts(spark):
     assert rows[100] > 0.5 * rows[101]
 
 
+def test_words_before_a_rare_word_tell_what_follows(spark):
+    # Names after "tall" or "small" and a rare word; the model sees each rare word with one of both only.
+    chance = random.Random(9)
+    rare = [f"{a}{b}{c}o" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    texts = [" ".join(f"{w} {'north' if rare.index(w) % 2 else 'south'} wind" for w in chance.sample(rare, 20)) for _ in range(100)]
+    rows = scored(documents(spark, [*texts, f"{rare[0]} south", f"{rare[0]} north"]), F.col("doc_id") < 100)
+    score = {r.doc_id: r.score for r in rows.collect()}
+    assert score[100] > score[101] + 1
+
+
 def test_scores_do_not_depend_on_the_block_size(spark, monkeypatch):
     chance = random.Random(5)
     docs = documents(spark, [" ".join(chance.choice(["ba", "no", "tikaru", f"x{chance.randrange(99)}"]) for _ in range(30)) for _ in range(120)])
