@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import saved
-from quayside.llm.wordhash import mix, text_bytes, words_of
+from quayside.llm.wordhash import Words, mix, text_bytes, words_of
 from quayside.session import table_path
 
 BLOCK_BYTES = 12_000_000
@@ -39,6 +39,7 @@ _LONG_KEY = np.uint64(0xFFFFFFFFFFFF0000)
 # Letters, digits and 27 groups of other bytes; the last sign is the end of a word.
 _SIGN = np.array([b - 97 if 97 <= b <= 122 else b - 22 if 48 <= b <= 57 else 36 + b % 27 for b in range(256)])
 _SIGNS, _WORD_END = 64, 63
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _STEPS = 4  # estimates are compared in steps of a quarter of a bit
 _MOST = 400.0
 
@@ -120,12 +121,11 @@ def spelling_table(seen: np.ndarray, held: np.ndarray) -> np.ndarray:
     return np.log2(full)
 
 
-def _grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _grams(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every sign of some words (bytes, then an end) the number of it and the two before it, and where each word begins."""
-    lengths = np.array([len(w) + 1 for w in spelled])
-    first = np.cumsum(lengths) - lengths
-    signs = _SIGN[np.frombuffer(b"\0".join(spelled) + b"\0", dtype=np.uint8)]
-    signs[first + lengths - 1] = _WORD_END
+    data, bounds = text_bytes(spelled.cast(pa.large_string()))
+    first = bounds[:-1] + np.arange(len(spelled))
+    signs = np.insert(_SIGN[data], bounds[1:], _WORD_END)
     before = np.concatenate([[_WORD_END], signs[:-1]])
     second = np.concatenate([[_WORD_END], before[:-1]])
     second[first] = _WORD_END
@@ -135,9 +135,9 @@ def _grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 _GROUP = np.log2(np.bincount(_SIGN, minlength=_SIGNS).clip(1))
 
 
-def spelled_log2(spelled: list[bytes], table: np.ndarray) -> np.ndarray:
+def spelled_log2(spelled: pa.Array, table: np.ndarray) -> np.ndarray:
     """log2 of the probability of each word's bytes."""
-    if not spelled:
+    if not len(spelled):
         return np.zeros(0)
     grams, first = _grams(spelled)
     return np.add.reduceat(table.ravel()[grams] - _GROUP[grams % _SIGNS], first)
@@ -163,31 +163,59 @@ def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
     return out
 
 
-def tokens_of(texts: pa.Array) -> Tokens:
-    words = words_of(texts)
-    bounds = words.bounds + np.arange(len(texts) + 1)
+def tokens_of(words: Words) -> Tokens:
+    bounds = words.bounds + np.arange(len(words.bounds))
     word = np.insert(words.hashes, words.bounds[1:], 0)
     pair = mix(_before(word, bounds[:-1], 0) * np.uint64(3) + word)
     triple = mix(_before(pair, bounds[:-1], 1) * np.uint64(5) + word)
     return Tokens(word, pair & _LONG_KEY, triple & _LONG_KEY, bounds)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit keys in order, and the place of each key among them.
+
+    The leading bits of a key and its position are sorted as one number, which is much faster than
+    sorting positions by key. Keys that differ only in later bits are rare and put in order afterwards.
+    """
+    low, bits = keys.min(), len(keys).bit_length()
+    order = keys - low
+    order >>= np.uint64(max(0, int(order.max()).bit_length() + bits - 64))
+    order <<= np.uint64(bits)
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= np.uint64((1 << bits) - 1)
+    order = order.view(np.int64)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():
+        again = np.argsort(found, kind="stable")  # fast on rows that are nearly in order
+        order, found = order[again], found[again]
+    new = np.concatenate([[True], found[1:] != found[:-1]])
+    place = np.empty(len(keys), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    return found[new], place
+
+
 def _numbers_packed(values: np.ndarray) -> bytes:
-    """64-bit numbers compressed byte by byte, as their high bytes are mostly equal."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    """64-bit numbers, none negative, compressed byte by byte without the high bytes that all lack; their width comes first."""
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    return bytes([width]) + pa.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _numbers(packed: bytes, size: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(raw.reshape(8, size).T).view(np.uint64).ravel()
+    width = packed[0]
+    raw = np.zeros((size, 8), dtype=np.uint8)
+    raw[:, :width] = np.frombuffer(pa.decompress(packed[1:], width * size, codec="zstd", asbytes=True), dtype=np.uint8).reshape(width, size).T
+    return raw.view(np.uint64).ravel()
 
 
-def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Keys of the distinct words in order, the place of each word among them, their spellings, and each text's bounds."""
-    words, (data, _) = words_of(texts), text_bytes(texts)
-    keys, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-    spelled = [data[a:b].tobytes().lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    return keys, place, spelled, words.bounds
+def _distinct_words(texts: pa.Array, words: Words) -> tuple[np.ndarray, pa.Array]:
+    """The place of each of the texts' ``words`` among the distinct ones, and the spellings of these."""
+    place = pa.array(words.hashes).dictionary_encode().indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(place), prepend=-1))
+    starts, lengths = words.starts[first], words.ends[first] - words.starts[first]
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    letters = _LOWER[text_bytes(texts)[0][np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)]]
+    return place, pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters)])
 
 
 def _flagged(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -234,9 +262,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n, held) of every different word of the training texts: its count, and the held-out part of it."""
 
     def count(texts: pa.Array, flags: np.ndarray) -> pa.Table:
-        keys, place, spelled, bounds = _distinct_words(texts)
-        n, held = _sums(place, flags, bounds, len(keys))
-        return pa.table({"word": pa.array(spelled, pa.binary()), "n": n, "held": held}).filter(pa.array(n > 0))
+        words = words_of(texts)
+        place, spelled = _distinct_words(texts, words)
+        n, held = _sums(place, flags, words.bounds, len(spelled))
+        return pa.table({"word": spelled, "n": n, "held": held}).filter(pa.array(n > 0))
 
     return _summed(docs, count, "word binary")
 
@@ -250,7 +279,7 @@ def learned_spelling(words: DataFrame) -> np.ndarray:
             new = pa.compute.equal(batch.column(1), batch.column(2))
             for i, own in enumerate((batch.column(0), batch.column(0).filter(new))):
                 if len(own):
-                    counts[i] += np.bincount(_grams(own.to_pylist())[0], minlength=_SIGNS ** 3)
+                    counts[i] += np.bincount(_grams(own)[0], minlength=_SIGNS ** 3)
         found = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts[:, found])], ["gram", "n", "held"])
 
@@ -269,7 +298,7 @@ def weight_of_counts(words: DataFrame, spelling: np.ndarray, left: int) -> float
         for batch in batches:
             n, held = (batch.column(i).to_numpy() for i in (1, 2))
             with np.errstate(divide="ignore"):
-                ratio = np.log2((n - held) / left) - spelled_log2(batch.column(0).to_pylist(), spelling)
+                ratio = np.log2((n - held) / left) - spelled_log2(batch.column(0), spelling)
             yield pa.RecordBatch.from_arrays([pa.array(_in_steps(ratio)), pa.array(held)], ["steps", "n"])
 
     rows = words.where("held > 0").select("word", "n", "held").mapInArrow(compare, "steps long, n long").groupBy("steps").agg(
@@ -287,7 +316,7 @@ def summed_keys(blocks: DataFrame, parts: int) -> DataFrame:
     starts = np.array([i * 2 ** 64 // parts for i in range(parts)], dtype=np.uint64)
 
     def count(table: pa.Table) -> pa.Table:
-        found = [tokens_of(texts) for _, texts in _unpacked(table)]
+        found = [tokens_of(words_of(texts)) for _, texts in _unpacked(table)]
         block, trained, held = (table[c][0].as_py() for c in ("block", "trained", "held_part"))
         rows = []
         for single, keys in ((True, [t.word for t in found]), (False, [k for t in found for k in (t.pair, t.triple)])):
@@ -304,7 +333,7 @@ def summed_keys(blocks: DataFrame, parts: int) -> DataFrame:
         sizes, held = table["size"].to_pylist(), table["held"].to_numpy()
         keys = np.concatenate([np.cumsum(_numbers(k.as_py(), n), dtype=np.uint64) for k, n in zip(table["keys"], sizes)])
         times = np.concatenate([_numbers(t.as_py(), n) for t, n in zip(table["times"], sizes)])
-        distinct, place = np.unique(keys, return_inverse=True)
+        distinct, place = distinct_keys(keys)
         n = np.bincount(place, weights=times, minlength=len(distinct)).astype(np.int64)
         left = n - np.bincount(place, weights=times * np.repeat(held, sizes), minlength=len(distinct)).astype(np.int64)
         places = np.split(place, np.cumsum(sizes)[:-1])
@@ -338,33 +367,37 @@ class WordModel:
 
     def estimates(self, table: pa.Table, sums: pa.Table, column: str, tokens: int, ends: int) -> Iterator[Estimates]:
         """Estimates for slices of a block's texts by the ``column`` of :func:`summed_keys`."""
-        found = [tokens_of(texts) for _, texts in _unpacked(table)]
+        found, letters = [], []
+        for _, texts in _unpacked(table):
+            words = words_of(texts)
+            place, spelled = _distinct_words(texts, words)
+            letters.append(spelled_log2(spelled, self.spelling)[place])
+            found.append(tokens_of(words))
         cuts = np.cumsum([len(t.word) for t in found])
         sums = sums.sort_by("part")
 
         def counts(keys: list[np.ndarray], single: bool) -> np.ndarray:
             own = sums.filter(pa.compute.equal(sums["single"], single))
             values = np.concatenate([_numbers(x.as_py(), n) for x, n in zip(own[column], own["size"].to_pylist())]).view(np.int64)
-            return values[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+            return values[distinct_keys(np.concatenate(keys))[1]]
 
         word = counts([t.word for t in found], True)
         pair, triple = np.split(counts([t.pair for t in found] + [t.triple for t in found], False), 2)
         bounds = [t.bounds for t in found]
         del found
-        for (_, texts), own, to in zip(_unpacked(table), bounds, cuts.tolist()):
+        for spelling, own, to in zip(letters, bounds, cuts.tolist()):
             one, two, three = (x[to - own[-1]:to] for x in (word, pair, triple))
             seen = _before(one, own[:-1], ends), _before(two, own[:-1], ends)
-            yield Estimates(own, one, self._alone(texts, one, tokens, ends), seen,
+            yield Estimates(own, one, self._alone(spelling, own, one, tokens, ends), seen,
                             (two / np.maximum(seen[0], 1), three / np.maximum(seen[1], 1)))
 
-    def _alone(self, texts: pa.Array, count: np.ndarray, tokens: int, ends: int) -> np.ndarray:
-        _, place, spelled, bounds = _distinct_words(texts)
-        letters = spelled_log2(spelled, self.spelling)[place]
-        last = bounds[1:] + np.arange(len(texts))
+    def _alone(self, letters: np.ndarray, bounds: np.ndarray, count: np.ndarray, tokens: int, ends: int) -> np.ndarray:
+        """log2 of each token's probability by itself, from that of each word's ``letters``."""
+        last = bounds[1:] - 1
         with np.errstate(divide="ignore"):
             share = np.log2(self.by_count * np.delete(count, last) / max(tokens - ends, 1))
         word = np.logaddexp2(share, np.log2(1 - self.by_count) + letters) + np.log2((tokens - ends + 1) / (tokens + 2))
-        return np.insert(word, bounds[1:], np.log2((ends + 1) / (tokens + 2)))
+        return np.insert(word, last - np.arange(len(last)), np.log2((ends + 1) / (tokens + 2)))
 
 
 def _in_steps(ratio: np.ndarray) -> np.ndarray:

@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quayside.llm import language_model
@@ -96,6 +98,33 @@ def test_scores_do_not_depend_on_the_block_size(spark, monkeypatch):
     assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(whole, scores(), strict=True))
 
 
+def test_words_of_a_block_are_found_once(monkeypatch):
+    texts = ["The cat sat", "the cat ran", "", "a dog é sat"]
+    tokens = [[*t.lower().split(), None] for t in texts]
+    pairs = {(a, b) for own in tokens for a, b in zip([None, *own], own)}
+    triples = {(a, b, c) for own in tokens for a, b, c in zip([None, None, *own], [None, *own], own)}
+    sizes = [len({w for own in tokens for w in own}), len(pairs) + len(triples)]
+    packed = [pa.compress(t.encode(), codec="zstd", asbytes=True) for t in texts]
+    block = pa.table({"text": pa.array(packed, pa.binary()), "bytes": [len(t.encode()) for t in texts]})
+    counts = [language_model._numbers_packed(np.full(n, 7)) for n in sizes]
+    sums = pa.table({"part": [0, 0], "single": [True, False], "size": sizes, "n": pa.array(counts, pa.binary())})
+    calls, words_of = [], language_model.words_of
+    monkeypatch.setattr(language_model, "words_of", lambda column: calls.append(len(column)) or words_of(column))
+    model = language_model.WordModel(np.full((64, 64, 64), -6.0), 0.5)
+    found, = model.estimates(block, sums, "n", 100, 4)
+    assert calls == [4]
+    assert found.bounds.tolist() == [0, 4, 8, 9, 14] and set(found.count.tolist()) == {7}
+
+
+def test_distinct_keys_are_in_order():
+    chance = np.random.default_rng(4)
+    close = (np.uint64(1) << np.uint64(63)) + chance.integers(0, 9, 3000).astype(np.uint64)  # these differ in their last bits only
+    for keys in (chance.integers(0, 1 << 64, 5000, dtype=np.uint64), close, np.concatenate([close, np.arange(50, dtype=np.uint64)]),
+                 np.zeros(3, dtype=np.uint64), np.array([2 ** 64 - 1, 0], dtype=np.uint64)):
+        for own, expected in zip(language_model.distinct_keys(keys), np.unique(keys, return_inverse=True), strict=True):
+            assert own.tolist() == expected.tolist()
+
+
 def test_measures(spark):
     text = "a b c d e x a b c d e\nline\n line\nline\n\n| # é"
     row = with_measures(documents(spark, [text, None])).orderBy("doc_id").collect()
